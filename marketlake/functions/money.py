@@ -24,7 +24,7 @@ def sum_money(col: Column) -> Column:
 
 def floor_div(a: Column, b: int) -> Column:
     """Integer division rounded down (towards negative infinity), exact for any bigint."""
-    return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("bigint")
+    return F.call_function("div", a - F.pmod(a, F.lit(b)), F.lit(b)).cast("bigint")
 
 
 def share(amount: Column, percent: int) -> Column:
