@@ -101,3 +101,57 @@ def order_price_quantiles(orders: DataFrame, accuracy: int = 20_000) -> DataFram
         F.count(F.lit(1)).alias("orders"), q.alias("_q"))
     return agg.select("month", "orders", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                       F.col("_q")[2].alias("p99"))
+
+
+# Reference SQL for the reports above, over the stored tables as views under their own names.
+
+CUSTOMER_ORDER_SUMMARY_SQL = """
+SELECT lower(email) AS email, COUNT(*) AS orders,
+       CAST(SUM(CAST(price AS DECIMAL(20,4))) AS DOUBLE) AS total,
+       COALESCE(CAST(SUM(CAST(price AS DECIMAL(20,4))) FILTER (WHERE status = 'COMPLETE') AS DOUBLE), 0.0)
+         AS completed_total,
+       MIN(created_at) AS first_order, MAX(created_at) AS last_order
+FROM shop_orders GROUP BY lower(email)
+"""
+
+ORPHAN_ORDER_EMAILS_SQL = """
+SELECT lower(email) AS email, COUNT(*) AS orders, CAST(SUM(CAST(price AS DECIMAL(20,4))) AS DOUBLE) AS total,
+       MAX(created_at) AS last_order
+FROM shop_orders o
+WHERE NOT EXISTS (SELECT 1 FROM accounts a WHERE lower(a.email) = lower(o.email))
+GROUP BY lower(email)
+"""
+
+DAILY_ORDER_TOTALS_SQL = """
+SELECT CAST(created_at AS DATE) AS day, status, COUNT(*) AS orders,
+       CAST(SUM(CAST(price AS DECIMAL(20,4))) AS DOUBLE) AS value
+FROM shop_orders GROUP BY 1, 2
+"""
+
+CUSTOMER_RETENTION_COHORTS_SQL = """
+WITH active AS (SELECT DISTINCT lower(email) AS buyer, CAST(date_trunc('month', created_at) AS DATE) AS month
+                FROM shop_orders),
+cohorts AS (SELECT buyer, month, MIN(month) OVER (PARTITION BY buyer) AS cohort FROM active)
+SELECT cohort, CAST((year(month) * 12 + month(month)) - (year(cohort) * 12 + month(cohort)) AS INTEGER)
+         AS months_after,
+       COUNT(*) AS buyers
+FROM cohorts GROUP BY 1, 2
+"""
+
+TOP_CUSTOMERS_BY_SPEND_SQL = """
+WITH spent AS (SELECT lower(email) AS email, CAST(SUM(CAST(price AS DECIMAL(20,4))) AS DOUBLE) AS spent
+               FROM shop_orders WHERE status = 'COMPLETE' GROUP BY 1),
+ranked AS (SELECT CAST(ROW_NUMBER() OVER (ORDER BY spent DESC, email) AS INTEGER) AS rank,
+                  email, spent FROM spent)
+SELECT rank, email, spent FROM ranked WHERE rank <= 100
+"""
+
+ORDER_PRICE_MISMATCH_SQL = """
+WITH priced AS (
+  SELECT l.order_id, SUM(l.quantity * CAST(p.price AS DECIMAL(20,4))) AS line_total, COUNT(*) AS lines
+  FROM order_lines l LEFT JOIN products p ON p.id = l.product_id GROUP BY l.order_id)
+SELECT o.id AS order_id, o.price, CAST(COALESCE(q.line_total, 0) AS DOUBLE) AS line_total,
+       COALESCE(q.lines, 0) AS lines
+FROM shop_orders o LEFT JOIN priced q ON q.order_id = o.id
+WHERE abs(CAST(o.price AS DECIMAL(20,4)) - COALESCE(q.line_total, 0)) > 0.005
+"""

@@ -126,3 +126,74 @@ def stale_unpaid_orders(orders: DataFrame, escrows: DataFrame, days: int = 14,
     age = F.floor(F.timestamp_diff("SECOND", F.col("created_at"), as_of) / F.lit(86_400))
     return (j.where(F.col("created_at") < cutoff)
             .select("order_id", "email", "created_at", age.cast("bigint").alias("age_days")))
+
+
+# Reference SQL for the reports above, over the stored tables as views under their own names.
+
+ESCROW_STATUS_SQL = """
+SELECT o.id AS order_id, o.status, e.customer, e.courier, e.is_paid, e.is_picked, e.is_delivered
+FROM shop_orders o JOIN escrows e ON lower(o.contract) = lower(e.contract)
+"""
+
+REVENUE_SPLIT_SQL = """
+SELECT contract, order_amount,
+       CAST(CASE WHEN is_paid THEN (order_amount * 80) // 100 ELSE 0 END AS BIGINT) AS store_share,
+       CAST(CASE WHEN is_paid THEN (order_amount * 20) // 100 ELSE 0 END AS BIGINT) AS courier_share,
+       CAST(CASE WHEN is_paid THEN order_amount - (order_amount * 80) // 100 - (order_amount * 20) // 100
+                 ELSE 0 END AS BIGINT) AS residual
+FROM escrows
+"""
+
+ESCROW_PAYOUTS_SQL = """
+WITH delivered AS (SELECT * FROM escrows WHERE is_delivered),
+transfers AS (
+  SELECT contract, 'owner' AS party, owner AS address, store_amount AS amount FROM delivered
+  UNION ALL
+  SELECT contract, 'courier' AS party, courier AS address, courier_amount AS amount FROM delivered)
+SELECT t.contract, o.id AS order_id, t.party, t.address, t.amount
+FROM transfers t LEFT JOIN shop_orders o ON lower(o.contract) = lower(t.contract)
+"""
+
+COURIER_EARNINGS_SQL = """
+SELECT lower(courier) AS courier, COUNT(*) AS deliveries, CAST(SUM(courier_amount) AS BIGINT) AS earned
+FROM escrows WHERE is_delivered AND courier IS NOT NULL GROUP BY lower(courier)
+"""
+
+COURIER_BACKLOG_SQL = """
+SELECT lower(e.courier) AS courier, COUNT(*) AS open_orders, MIN(o.created_at) AS oldest
+FROM shop_orders o JOIN escrows e ON lower(o.contract) = lower(e.contract)
+WHERE o.status = 'PENDING' AND e.courier IS NOT NULL GROUP BY lower(e.courier)
+"""
+
+FUNDS_IN_ESCROW_SQL = """
+SELECT COUNT(*) AS escrows, CAST(COALESCE(SUM(order_amount), 0) AS BIGINT) AS held,
+       COUNT(*) FILTER (WHERE is_picked) AS picked
+FROM escrows WHERE is_paid AND NOT is_delivered
+"""
+
+STORE_REVENUE_MONTHLY_SQL = """
+SELECT CAST(date_trunc('month', o.created_at) AS DATE) AS month, COUNT(*) AS orders,
+       CAST(SUM(e.order_amount) AS BIGINT) AS amount_total, CAST(SUM(e.store_amount) AS BIGINT) AS store_total,
+       CAST(SUM(e.courier_amount) AS BIGINT) AS courier_total,
+       CAST(SUM(e.order_amount) - SUM(e.store_amount) - SUM(e.courier_amount) AS BIGINT) AS residual_total
+FROM shop_orders o JOIN escrows e ON lower(o.contract) = lower(e.contract)
+WHERE e.is_delivered GROUP BY 1
+"""
+
+STATUS_ESCROW_MISMATCH_SQL = """
+SELECT o.id AS order_id, o.status, e.is_paid, e.is_picked, e.is_delivered
+FROM shop_orders o JOIN escrows e ON lower(o.contract) = lower(e.contract)
+WHERE NOT COALESCE(CASE o.status
+  WHEN 'CREATED' THEN NOT e.is_picked AND NOT e.is_delivered
+  WHEN 'PENDING' THEN e.is_paid AND e.is_picked AND NOT e.is_delivered
+  WHEN 'COMPLETE' THEN e.is_paid AND e.is_picked AND e.is_delivered
+  ELSE TRUE END, FALSE)
+"""
+
+STALE_UNPAID_ORDERS_SQL = """
+WITH as_of AS (SELECT MAX(created_at) AS t FROM shop_orders)
+SELECT o.id AS order_id, o.email, o.created_at,
+       CAST(floor(date_diff('second', o.created_at, a.t) / 86400) AS BIGINT) AS age_days
+FROM shop_orders o JOIN escrows e ON lower(o.contract) = lower(e.contract), as_of a
+WHERE o.status = 'CREATED' AND NOT e.is_paid AND o.created_at < a.t - INTERVAL 14 DAY
+"""

@@ -71,3 +71,10 @@ def json_list_report(df: DataFrame, key: str, order_col: str, fields: list[str],
 def deliver_queue_json(orders: DataFrame) -> DataFrame:
     """The couriers' queue as one JSON document ``{"orders": [{"id", "email"}, ...]}`` by id."""
     return json_list_report(orders_to_deliver(orders), "orders", "id", ["id", "email"])
+
+
+# Reference SQL, over the stored tables as views under their own names.
+
+ORDERS_TO_DELIVER_SQL = """
+SELECT id, email FROM shop_orders WHERE status = 'CREATED'
+"""
