@@ -58,14 +58,17 @@ def parse_price(price_text: Column) -> Column:
     return F.when(ok, value)
 
 
-def validate_catalog(parsed: DataFrame, products: DataFrame) -> DataFrame:
+def validate_catalog(parsed: DataFrame, products: DataFrame, taken_names: DataFrame | None = None) -> DataFrame:
     """Each parsed line plus ``price`` and ``error`` (null when the line passes).
 
     Checks in order: three fields; a price above 0 and below 10^14 after rounding to 4 places;
     a name not already stored and not used by an earlier line, ignoring case and accents.
+    ``taken_names`` (a ``name`` column) replaces the stored product names when given, for
+    example to add the names of lines seen by earlier uploads.
     """
     keyed = parsed.withColumn("_key", fold("name"))
-    stored = products.select(fold("name").alias("_key")).distinct()
+    names = taken_names if taken_names is not None else products.select("name")
+    stored = names.select(fold("name").alias("_key")).distinct()
     first_use = (keyed.where(F.col("_key").isNotNull())
                  .groupBy("_key").agg(F.min(F.struct("file", "line_no")).alias("_first")))
     stored_flag = stored.withColumn("_stored", F.lit(True))
@@ -167,9 +170,10 @@ class CatalogUpload:
                                _next_id(product_categories), "id").select("id", "product_id", "category_id")
 
 
-def upload_catalog(lines: DataFrame, products: DataFrame, categories: DataFrame) -> CatalogUpload:
+def upload_catalog(lines: DataFrame, products: DataFrame, categories: DataFrame,
+                   taken_names: DataFrame | None = None) -> CatalogUpload:
     """Validate raw catalog lines and derive every row an accepted upload adds."""
-    validated = validate_catalog(parse_catalog(lines), products)
+    validated = validate_catalog(parse_catalog(lines), products, taken_names)
     files = gate_files(validated)
     accepted = accepted_lines(validated, files)
     added_products = new_products(accepted, products)
