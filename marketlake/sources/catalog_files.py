@@ -2,13 +2,15 @@
 
 Each file is decoded as UTF-8 and split on ``\\n`` keeping empty pieces, so a trailing newline
 yields an empty last line and a zero-byte file yields one empty line 0 — both of which the
-validator rejects, as the upload format requires. The binary-file reader lists zero-byte files
-too (a text reader would skip them). Each file is read whole by one task; upload files are
-small, and many files spread over many tasks.
+validator rejects, as the upload format requires. The file readers produce no row for a
+zero-byte file, so those are found from the folder listing (file names only) and given their
+single empty line. Each file is read whole by one task; upload files are small, and many files
+spread over many tasks.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,15 @@ def read_catalog_files(spark: SparkSession, path: str, pattern: str | None = Non
     reader = spark.read.format("binaryFile")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    files = reader.load(path)
-    if files.isEmpty():
+    try:
+        files = reader.load(path)
+    except AnalysisException as missing:
+        raise FileNotFoundError("Field file is missing.") from missing
+    listed = files.inputFiles()
+    if not listed:
         raise FileNotFoundError("Field file is missing.")
-    return catalog_lines_from_files(files)
+    names = spark.createDataFrame([(p.rsplit("/", 1)[-1],) for p in listed], "file string")
+    lines = catalog_lines_from_files(files)
+    empty = (names.join(lines.select("file").distinct(), "file", "left_anti")
+             .select("file", F.lit(0).cast("bigint").alias("line_no"), F.lit("").alias("line")))
+    return lines.unionByName(empty)
