@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.checks import first_failure, is_blank, is_valid_email
 from marketlake.functions.ids import consecutive_ids
+from marketlake.functions.joins import left_join_nonnull
 
 REGISTER_ACTIONS = {"register_customer": "customer", "register_courier": "courier"}
 ROLES = ("owner", "customer", "courier")
@@ -64,7 +65,7 @@ def register_accounts(requests: DataFrame, accounts: DataFrame) -> Registration:
                          role.alias("role"), basic.alias("_basic"), F.lower(email).alias("_email"))
     stored = accounts.select(F.lower("email").alias("_email")).distinct().withColumn("_stored", F.lit(True))
     first = _first_per_email(staged.where(F.col("_basic").isNull()))
-    j = staged.join(stored, "_email", "left").join(first, "_email", "left")
+    j = left_join_nonnull(left_join_nonnull(staged, stored, "_email"), first, "_email")
     taken = F.coalesce(F.col("_stored"), F.lit(False)) | (F.col("request_id") != F.col("_first"))
     error = F.coalesce(F.col("_basic"), F.when(taken, F.lit("Email already exists.")))
     judged = j.select("request_id", "email", "role", error.alias("error"), "forename", "surname",
@@ -84,11 +85,13 @@ def login_audit(requests: DataFrame, accounts: DataFrame) -> DataFrame:
         (is_blank(cred), "Field password is missing."),
         (~is_valid_email(email), "Invalid email."),
     ])
-    staged = logins.select("request_id", F.lower(email).alias("_email"), cred.alias("_cred"),
-                           basic.alias("_basic"))
-    acc = accounts.select(F.lower("email").alias("_email"), F.col("credential").alias("_cred"),
-                          F.col("email").alias("account_email"), "forename", "surname", "role")
-    j = staged.join(acc, ["_email", "_cred"], "left")
+    # Email (ignoring case) and credential must both match; one struct key, null when either is.
+    match = F.when(F.col("email").isNotNull() & F.col("credential").isNotNull(),
+                   F.struct(F.lower("email").alias("e"), F.col("credential").alias("c")))
+    staged = logins.select("request_id", match.alias("_match"), basic.alias("_basic"))
+    acc = accounts.select(match.alias("_match"), F.col("email").alias("account_email"), "forename", "surname",
+                          "role")
+    j = left_join_nonnull(staged, acc, "_match")
     error = F.coalesce(F.col("_basic"),
                        F.when(F.col("account_email").isNull(), F.lit("Invalid credentials.")))
     ok = error.isNull()
@@ -108,9 +111,9 @@ def delete_accounts(requests: DataFrame, accounts: DataFrame) -> Deletion:
         "request_id", "role", F.lower("email").alias("_email"))
     acc = accounts.select(F.lower("email").alias("_email"), F.col("id").alias("_account"))
     authorized = ~names_a_role(F.col("role"))
-    staged = dels.withColumn("_auth_error", F.when(authorized, F.lit(NO_HEADER))).join(acc, "_email", "left")
+    staged = left_join_nonnull(dels.withColumn("_auth_error", F.when(authorized, F.lit(NO_HEADER))), acc, "_email")
     first = _first_per_email(staged.where(F.col("_auth_error").isNull() & F.col("_account").isNotNull()))
-    j = staged.join(first, "_email", "left")
+    j = left_join_nonnull(staged, first, "_email")
     removes = F.col("request_id") == F.col("_first")
     error = F.coalesce(F.col("_auth_error"), F.when(~F.coalesce(removes, F.lit(False)), F.lit("Unknown user.")))
     verdicts = j.select("request_id", error.alias("error"),

@@ -26,6 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.joins import left_join_nonnull
 from marketlake.functions.checks import first_failure, is_blank, is_valid_address, normalize_address, trimmed
 from marketlake.functions.money import share
 from marketlake.operators.escrow_reports import COURIER_PERCENT, STORE_PERCENT, orders_with_escrows
@@ -60,7 +61,7 @@ def keys_error(credential_status: Column) -> Column:
 def _with_state(events: DataFrame, state: DataFrame) -> DataFrame:
     keyed = events.withColumn("_key", parse_order_key(F.col("order_id")))
     s = state.select([F.col(c).alias("s_" + c) for c in STATE_COLUMNS])
-    return keyed.join(s, keyed["_key"] == s["s_order_id"], "left")
+    return left_join_nonnull(keyed, s, "_key", "s_order_id")
 
 
 def _has_funds(balance: Column, price: Column) -> Column:
