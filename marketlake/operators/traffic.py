@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.accounts import access_gate
@@ -20,23 +20,18 @@ def traffic_by_route_hour(calls: DataFrame) -> DataFrame:
 def api_sessions(calls: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions per caller, split where the caller is idle for more than ``gap_seconds``.
 
-    Calls are first collapsed to one row per (caller, ts) — calls at the same instant never
-    split — and the gaps are found with a window over those distinct instants per caller.
+    Uses Spark's session windows: each call opens a window ending ``gap`` later and overlapping
+    windows of one caller merge. The gap is one microsecond longer than the idle limit, so calls
+    exactly ``gap_seconds`` apart stay in one session and equal timestamps never split. Calls of
+    the same caller and instant are combined before the shuffle; sessions are merged after it.
     """
-    per_instant = (calls.where(F.col("email").isNotNull())
-                   .groupBy("email", "ts").agg(F.count(F.lit(1)).alias("_n")))
-    w = Window.partitionBy("email").orderBy("ts")
-    gap = F.timestamp_diff("SECOND", F.lag("ts").over(w), F.col("ts"))
-    starts = per_instant.withColumn("_new", F.when(F.coalesce(gap > gap_seconds, F.lit(True)), 1).otherwise(0))
-    numbered = starts.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    bounds = numbered.groupBy("email", "_session").agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.sum("_n").alias("calls"))
-    routes = (calls.where(F.col("email").isNotNull()).select("email", "ts", "route")
-              .join(numbered.select("email", "ts", "_session"), ["email", "ts"])
-              .groupBy("email", "_session").agg(F.count_distinct("route").alias("routes")))
-    return (bounds.join(routes, ["email", "_session"])
-            .select("email", "session_start", "session_end", F.col("calls").cast("bigint").alias("calls"),
-                    F.col("routes").cast("bigint").alias("routes")))
+    gap = f"{gap_seconds * 1_000_000 + 1} microseconds"
+    return (calls.where(F.col("email").isNotNull())
+            .groupBy("email", F.session_window("ts", gap).alias("_session"))
+            .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
+                 F.count(F.lit(1)).alias("calls"),
+                 F.size(F.collect_set("route")).cast("bigint").alias("routes"))
+            .select("email", "session_start", "session_end", "calls", "routes"))
 
 
 def approx_daily_active_callers(calls: DataFrame, rsd: float = 0.01) -> DataFrame:
