@@ -2,34 +2,32 @@
 
 In a shuffled join every row with a null key hashes to the same partition, so a log where many
 rows lack the key (a missing order id, an unparsable item) would put all of them in one task,
-although none can match. Such rows are routed around the join instead and rejoin the result
-by a union, with the right side's columns set to null.
+although none can match. The join key is therefore extended with a salt: 0 for rows with a key,
+a deterministic hash of the row for rows without one. Rows with a key partition exactly as
+before, rows without one spread over many partitions, and the input is read once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+NULL_SPREAD = 256
+
 
 def left_join_nonnull(left: DataFrame, right: DataFrame, left_key: str, right_key: str | None = None) -> DataFrame:
-    """``left`` left-joined to ``right`` on ``left_key`` (= ``right_key``), skipping null keys.
+    """``left`` left-joined to ``right`` on ``left_key`` (= ``right_key``); null keys never match.
 
     With one key name the key column appears once, as in ``join(..., on=name)``.
     """
     same = right_key is None or right_key == left_key
     right_key = right_key or left_key
-    has_key = F.col(left_key).isNotNull()
-    if same:
-        joined = left.where(has_key).join(right, left_key, "left")
-    else:
-        joined = left.where(has_key).join(right, left[left_key] == right[right_key], "left")
-    extra = [f for f in right.schema.fields if not (same and f.name == right_key)]
-    missing = left.where(~has_key).select(
-        *[F.col(c) for c in left.columns],
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
-    return joined.unionByName(missing.select(*joined.columns))
-
-
-def null_safe(col: Column) -> Column:
-    return F.coalesce(col, F.lit(False))
+    salt = F.when(F.col(left_key).isNull(),
+                  F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(NULL_SPREAD))).otherwise(F.lit(0))
+    staged = left.withColumn("_salt", salt.cast("int"))
+    other = right.withColumnRenamed(right_key, "_rkey") if same else right
+    rkey = "_rkey" if same else right_key
+    other = other.withColumn("_rsalt", F.lit(0))
+    joined = staged.join(other, (staged[left_key] == other[rkey]) & (staged["_salt"] == other["_rsalt"]), "left")
+    joined = joined.drop("_salt", "_rsalt")
+    return joined.drop("_rkey") if same else joined
