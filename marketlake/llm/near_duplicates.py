@@ -67,7 +67,7 @@ def _shared_counts(documents: DataFrame, tasks: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words.text_slices(batch.column(0), 4 * words.SLICE_BYTES):
+            for part in words.text_slices(batch.column(0)):
                 shingles, bounds, ids = _sets(part)
                 ids, rows = np.unique(ids, return_index=True)
                 if not len(shingles):
@@ -85,25 +85,32 @@ def _shared_counts(documents: DataFrame, tasks: int) -> DataFrame:
                 range_of = ((shingles >> np.uint64(32)) * np.uint64(tasks)) >> np.uint64(32)
                 edges = np.searchsorted(range_of, np.arange(tasks + 1))
                 used = np.flatnonzero(np.diff(edges))
-                owners = np.append(ids, np.uint64(0)).tobytes()
-                columns = [
-                    pa.array(used.astype(np.int32)),
-                    pa.array([owners] * len(used), pa.binary()),
-                    pa.array([owner[a:b].tobytes() for a, b in zip(edges[used], edges[used + 1], strict=True)], pa.binary()),
-                    pa.array([(shingles[a:b] & np.uint64(0xFFFFFFFF)).astype("<u4").tobytes() for a, b in zip(edges[used], edges[used + 1], strict=True)], pa.binary()),
-                    pa.array([credits.astype("<u4").tobytes(), *[None] * (len(used) - 1)], pa.binary()),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["task", "ids", "owner", "shingles", "credits"])
+                ids, rest = np.append(ids, np.uint64(0)), (shingles & np.uint64(0xFFFFFFFF)).astype("<u4")
+                rows_out = []
+                for a, b in zip(edges[used].tolist(), edges[used + 1].tolist(), strict=True):
+                    here, which = np.unique(owner[a:b], return_inverse=True)
+                    rows_out.append((ids[here].tobytes(), which.astype(np.uint16).tobytes(), rest[a:b].tobytes()))
+                columns = [pa.array(x, pa.binary()) for x in zip(*rows_out, strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(used.astype(np.int32)), *columns], ["task", "ids", "owner", "shingles"]
+                )
+                seen = np.flatnonzero(credits)
+                credited = [ids[seen].tobytes()], [credits[seen].astype("<u4").tobytes()], [None]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(used[:1].astype(np.int32)), *(pa.array(x, pa.binary()) for x in credited)],
+                    ["task", "ids", "owner", "shingles"],
+                )
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owners, shingles, done = [], [], []
         for batch in batches:
             for row in batch.to_pylist():
                 ids = np.frombuffer(row["ids"], np.uint64)
-                owners.append(ids[np.frombuffer(row["owner"], np.uint16)])
-                shingles.append(np.frombuffer(row["shingles"], "<u4"))
-                if row["credits"] is not None:
-                    done.append((ids[:-1], np.frombuffer(row["credits"], "<u4")))
+                if row["shingles"] is None:  # counted by the sender
+                    done.append((ids, np.frombuffer(row["owner"], "<u4")))
+                else:
+                    owners.append(ids[np.frombuffer(row["owner"], np.uint16)])
+                    shingles.append(np.frombuffer(row["shingles"], "<u4"))
         if not shingles:
             return
         shingle, owner = np.concatenate(shingles), np.concatenate(owners)
@@ -116,7 +123,7 @@ def _shared_counts(documents: DataFrame, tasks: int) -> DataFrame:
         total = np.bincount(which, np.concatenate([x for _, x in done])).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array(total)], ["set_id", "shared"])
 
-    sent = documents.select("text").mapInArrow(send, "task int, ids binary, owner binary, shingles binary, credits binary")
+    sent = documents.select("text").mapInArrow(send, "task int, ids binary, owner binary, shingles binary")
     received = sent.repartitionById(tasks, F.col("task")).mapInArrow(receive, "set_id long, shared long")
     return received.groupBy("set_id").agg(F.sum("shared").alias("shared"))
 
