@@ -147,6 +147,11 @@ def decoded(spark: SparkSession, ids: Column, tokenizer_file: str | None = None)
     return decode(ids)
 
 
+def _read_back(spark: SparkSession, ids: str, tokenizer_file: str | None = None) -> Column:
+    # coalesce() keeps Spark from running both functions as one, which would encode twice.
+    return decoded(spark, F.coalesce(F.col(ids), F.lit(b"")), tokenizer_file)
+
+
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     documents = tables.read(spark, root, "documents")
@@ -155,7 +160,7 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoded(spark, F.col("ids")).cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(_read_back(spark, "ids").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 
@@ -166,5 +171,5 @@ def with_tokens(spark: SparkSession, documents: DataFrame, tokenizer_file: str |
     """
     ids = documents.withColumn("token_ids", encoded(spark, F.col("text"), tokenizer_file))
     return ids.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long")).withColumn(
-        "decoded", decoded(spark, F.col("token_ids"), tokenizer_file)
+        "decoded", _read_back(spark, "token_ids", tokenizer_file)
     )

@@ -24,7 +24,7 @@ _GRAM_FACTORS = np.random.default_rng(20250102).integers(1, 1 << 63, 64, dtype=n
 _powers = {}
 
 
-def _byte_set(*ranges: tuple[int, int]) -> np.ndarray:
+def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
     table = np.zeros(256, dtype=bool)
     for low, high in ranges:
         table[low : high + 1] = True
@@ -32,8 +32,8 @@ def _byte_set(*ranges: tuple[int, int]) -> np.ndarray:
 
 
 # Bytes that belong to words: everything but ASCII white space; letters, digits and non-ASCII.
-NON_SPACE = ~_byte_set((0x20, 0x20), (0x09, 0x0D))
-ALPHANUMERIC = _byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
+NON_SPACE = ~byte_set((0x20, 0x20), (0x09, 0x0D))
+ALPHANUMERIC = byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
@@ -161,10 +161,10 @@ def shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 _SPACE = ~NON_SPACE
-_LETTER = _byte_set((0x41, 0x5A), (0x61, 0x7A))
-_DIGIT = _byte_set((0x30, 0x39))
+_LETTER = byte_set((0x41, 0x5A), (0x61, 0x7A))
+_DIGIT = byte_set((0x30, 0x39))
 # Ends a run of letters or digits for certain, whatever follows.
-_PUNCTUATION = _byte_set((0x21, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E))
+_PUNCTUATION = byte_set((0x21, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E))
 
 
 def pieces_of(texts: pa.Array, lower: bool) -> Words:
