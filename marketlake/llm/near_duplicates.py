@@ -36,7 +36,7 @@ PERCENT = 75
 GROUPS = 128
 LEAF = 32
 BLOCK_ROWS = 4096
-SHINGLES_PER_TASK = 2_000_000
+SHINGLES_PER_TASK = 1_000_000
 
 
 def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
