@@ -129,38 +129,56 @@ def encoded(spark: SparkSession, text: Column, tokenizer_file: str | None = None
     return encode(text)
 
 
+def _decoded(ids: np.ndarray, bounds: np.ndarray, strings: pa.Array) -> pa.Array:
+    """The texts that rows of ids stand for: their vocabulary strings, with a space between each two."""
+    tokens = strings.take(pa.array(ids))
+    return pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), tokens), " ")
+
+
 def decoded(spark: SparkSession, ids: Column, tokenizer_file: str | None = None) -> Column:
     """The text that ``encoded`` ids stand for, special tokens included; null stays null."""
     definition = spark.sparkContext.broadcast(_definition(tokenizer_file))
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        strings = _loaded(definition.value)[2]
-        parts = []
+        strings, parts = _loaded(definition.value)[2], []
         for part in words.text_slices(column):
             data, bounds = words.text_bytes(part)
-            tokens = strings.take(pa.array(np.frombuffer(data.tobytes(), "<u4")))
-            joined = pc.binary_join(pa.ListArray.from_arrays((bounds // 4).astype(np.int32), tokens), " ")
+            joined = _decoded(np.frombuffer(data.tobytes(), "<u4"), bounds // 4, strings)
             parts.append(pc.if_else(part.is_null(), None, joined))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return decode(ids)
 
 
-def _read_back(spark: SparkSession, ids: str, tokenizer_file: str | None = None) -> Column:
-    # coalesce() keeps Spark from running both functions as one, which would encode twice.
-    return decoded(spark, F.coalesce(F.col(ids), F.lit(b"")), tokenizer_file)
+_TOKENS = pa.struct([("ids", pa.binary()), ("decoded", pa.string())])
+
+
+def round_trip(spark: SparkSession, text: Column, tokenizer_file: str | None = None) -> Column:
+    """``ids`` as by ``encoded``, and ``decoded`` from these ids, in one pass over the texts."""
+    definition = spark.sparkContext.broadcast(_definition(tokenizer_file))
+
+    @F.arrow_udf("struct<ids: binary, decoded: string>")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        _, cache, strings = _loaded(definition.value)
+        parts = []
+        for part in words.text_slices(texts):
+            ids, bounds = cache.ids_of(part)
+            parts.append(pa.StructArray.from_arrays([binary_rows(ids, bounds), _decoded(ids, bounds, strings)], fields=list(_TOKENS)))
+        return pa.concat_arrays(parts) if parts else pa.array([], _TOKENS)
+
+    return there_and_back(text)
 
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     documents = tables.read(spark, root, "documents")
-    ids = documents.select("doc_id", encoded(spark, F.col("text")).alias("ids"))
-    return ids.select(
+    tokens = documents.select("doc_id", round_trip(spark, F.col("text")).alias("tokens")).select("doc_id", "tokens.*")
+    return tokens.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(_read_back(spark, "ids").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 
@@ -169,7 +187,11 @@ def with_tokens(spark: SparkSession, documents: DataFrame, tokenizer_file: str |
 
     Columns of these names that the documents already have are replaced.
     """
-    ids = documents.withColumn("token_ids", encoded(spark, F.col("text"), tokenizer_file))
-    return ids.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long")).withColumn(
-        "decoded", _read_back(spark, "token_ids", tokenizer_file)
+    tokens = tables.free_name(documents, "tokens")
+    return (
+        documents.withColumn(tokens, round_trip(spark, F.col("text"), tokenizer_file))
+        .withColumn("token_ids", F.col(tokens)["ids"])
+        .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+        .withColumn("decoded", F.col(tokens)["decoded"])
+        .drop(tokens)
     )
