@@ -34,7 +34,7 @@ PRICE_TYPE = "decimal(38,4)"
 
 
 def _strip_bom(line: Column, line_no: Column) -> Column:
-    return F.when((line_no == 0) & line.startswith(BOM), F.substring(line, 2, 1 << 30)).otherwise(line)
+    return F.when((line_no == 0) & line.startswith(BOM), F.substr(line, F.lit(2))).otherwise(line)
 
 
 def parse_catalog(lines: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def shared_wallet_groups(orders: DataFrame, escrows: DataFrame) -> DataFrame:
     kind = F.substring("node", 1, 2)
     sizes = result.groupBy(F.col("label").alias("group")).agg(
         F.count(F.when(kind == "e:", 1)).alias("emails"), F.count(F.when(kind == "w:", 1)).alias("wallets"))
-    emails = result.where(kind == "e:").select(F.substring("node", 3, 1 << 30).alias("email"),
+    emails = result.where(kind == "e:").select(F.substr("node", F.lit(3)).alias("email"),
                                                F.col("label").alias("group"))
     return (emails.join(sizes.where(F.col("emails") >= 2), "group")
             .select("email", "group", "emails", "wallets"))

@@ -21,11 +21,11 @@ def api_sessions(calls: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Da
     """Sessions per caller, split where the caller is idle for more than ``gap_seconds``.
 
     Uses Spark's session windows: each call opens a window ending ``gap`` later and overlapping
-    windows of one caller merge. The gap is one microsecond longer than the idle limit, so calls
-    exactly ``gap_seconds`` apart stay in one session and equal timestamps never split. Calls of
+    or touching windows of one caller merge, so calls exactly ``gap_seconds`` apart stay in one
+    session and any longer pause splits. Calls of
     the same caller and instant are combined before the shuffle; sessions are merged after it.
     """
-    gap = f"{gap_seconds * 1_000_000 + 1} microseconds"
+    gap = f"{gap_seconds * 1_000_000} microseconds"
     return (calls.where(F.col("email").isNotNull())
             .groupBy("email", F.session_window("ts", gap).alias("_session"))
             .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),

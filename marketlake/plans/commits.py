@@ -64,7 +64,7 @@ def commit_account_deletion(spark: SparkSession, root: str, target: str) -> None
 def write_integrity_quarantine(spark: SparkSession, root: str, target: str) -> None:
     violations = integrity.shop_integrity_check(*[read_table(spark, root, n) for n in (
         "products", "categories", "product_categories", "shop_orders", "order_lines", "escrows")])
-    sinks.write_snapshot(violations, table_path(target, "quarantine"), partition_by=["table"])
+    sinks.write_snapshot(violations, table_path(target, "quarantine"))
 
 
 def write_statistics_reports(spark: SparkSession, root: str, target: str) -> None:

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.session import scratch_path
-from marketlake.sources.tables import SCHEMAS, read_table
+from marketlake.sources.tables import read_table
 from marketlake.streaming import accounts as acs
 from marketlake.streaming import catalog as cas
 from marketlake.streaming import intake as ins
 from marketlake.streaming import lifecycle as lcs
+from marketlake.streaming.common import read_log_stream
 
 
 def _run_lifecycle(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
@@ -53,8 +54,7 @@ def account_request_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_folder_watch(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "catalog-watch")
-    lines = (spark.readStream.schema(SCHEMAS["catalog_lines"]).option("pathGlobFilter", "catalog_lines*.parquet")
-             .parquet(root))
+    lines = read_log_stream(spark, root, "catalog_lines")
     files = cas.run_catalog_watch(spark, lines, read_table(spark, root, "products"),
                                   read_table(spark, root, "categories"),
                                   read_table(spark, root, "product_categories"), f"{base}/out",

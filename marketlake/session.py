@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -63,12 +62,3 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the shared folder for one run's intermediate output."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local(spark: SparkSession) -> bool:
-    return (spark.sparkContext.master or "").startswith("local")
-
-
-def path_exists(path: str) -> bool:
-    """Whether a local path exists (used only for files this library wrote itself)."""
-    return os.path.exists(path.removeprefix("file:"))

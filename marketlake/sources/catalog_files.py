@@ -10,6 +10,8 @@ spread over many tasks.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +37,7 @@ def read_catalog_files(spark: SparkSession, path: str, pattern: str | None = Non
     listed = files.inputFiles()
     if not listed:
         raise FileNotFoundError("Field file is missing.")
-    names = spark.createDataFrame([(p.rsplit("/", 1)[-1],) for p in listed], "file string")
+    names = spark.createDataFrame([(unquote(p.rsplit("/", 1)[-1]),) for p in listed], "file string")
     lines = catalog_lines_from_files(files)
     empty = (names.join(lines.select("file").distinct(), "file", "left_anti")
              .select("file", F.lit(0).cast("bigint").alias("line_no"), F.lit("").alias("line")))

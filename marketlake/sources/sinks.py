@@ -36,6 +36,10 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
     writer.save()
 
 
+# Parts of a report document that are serialized in parallel.
+REPORT_FRAGMENTS = 64
+
+
 def product_statistics_report(stats: DataFrame) -> DataFrame:
     """One row: ``{"statistics": [{"name", "sold", "waiting"}, ...]}``.
 
@@ -43,7 +47,7 @@ def product_statistics_report(stats: DataFrame) -> DataFrame:
     built from fragments serialized in parallel (see
     :func:`marketlake.operators.history.json_list_report`) keyed by a hash of the name.
     """
-    keyed = stats.withColumn("_k", F.xxhash64("name"))
+    keyed = stats.withColumn("_k", F.pmod(F.xxhash64("name"), F.lit(REPORT_FRAGMENTS)))
     return json_list_report(keyed, "statistics", "_k", ["name", "sold", "waiting"])
 
 

@@ -95,7 +95,7 @@ def _apply_events(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         s = dict(known=known, status=status, price=price, customer=customer, paid=paid, picked=picked)
     else:
         first = pdf.iloc[0]
-        known = order_key != NO_KEY and _none(first["s_order_id"]) is not None
+        known = order_key > NO_KEY and _none(first["s_order_id"]) is not None
         s = dict(known=known, status=_none(first["s_status"]), price=_none(first["s_price"]),
                  customer=_none(first["s_customer"]), paid=bool(first["s_is_paid"]) if known else False,
                  picked=bool(first["s_is_picked"]) if known else False)
@@ -112,17 +112,22 @@ def _apply_events(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
             err = "Invalid order id."
         else:
             err = _judge(s, row.action, _none(row.address), _none(row.credential_status), _none(row.balance))
-        out.append((row.event_id, row.ts, raw, row.action, err, None if order_key == NO_KEY else order_key))
+        out.append((row.event_id, row.ts, raw, row.action, err, None if order_key <= NO_KEY else order_key))
     state.update((s["known"], s["status"], s["price"], s["customer"], s["paid"], s["picked"], last))
     if out:
         yield pd.DataFrame(out, columns=["event_id", "ts", "order_id", "action", "error", "order_key"])
 
 
 def lifecycle_verdict_stream(events: DataFrame, state: DataFrame) -> DataFrame:
-    """Streaming verdicts for a stream of lifecycle events against static order state."""
+    """Streaming verdicts for a stream of lifecycle events against static order state.
+
+    Events without a usable order id need no order's state, so each is a group of its own: late
+    ones are judged too, and no task gets them all.
+    """
     static = state.select(*[F.col(c).alias("s_" + c) for c in
                             ("order_id", "status", "price", "customer", "is_paid", "is_picked")])
-    keyed = events.withColumn("_key", F.coalesce(parse_order_key(F.col("order_id")), F.lit(NO_KEY)))
+    keyed = events.withColumn("_key", F.coalesce(
+        parse_order_key(F.col("order_id")), F.lit(NO_KEY) - F.col("event_id"), F.lit(NO_KEY)))
     joined = keyed.join(static, keyed["_key"] == static["s_order_id"], "left")
     return joined.groupBy("_key").applyInPandasWithState(
         _apply_events, VERDICT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
