@@ -1,8 +1,8 @@
 """Dense, consecutive ids assigned in a stated order without a single-task global sort.
 
 A global ``row_number()`` moves every row into one task, and ``monotonically_increasing_id`` is
-neither dense nor stable. Instead rows are cut into ordered buckets (the leading order columns
-plus the last, numeric order column divided by a bucket width), numbered inside each bucket by a
+neither dense nor stable. Instead rows are cut into ordered buckets (the first numeric order column
+divided by a bucket width, within the columns before it), numbered inside each bucket by a
 window partitioned on the bucket, and shifted by the running count of all earlier buckets. Only
 the per-bucket counts — one row per bucket — are ordered globally. The offsets are joined back
 on the bucket columns, which is the same clustering the numbering window needs, so the join and
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 DEFAULT_BUCKET_WIDTH = 1 << 20
 
@@ -21,13 +22,13 @@ def consecutive_ids(df: DataFrame, order_cols: list[str], start: Column | int, i
                     bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Add ``id_col`` numbering the rows ``start, start+1, ...`` in ``order_cols`` order.
 
-    ``order_cols`` must identify rows uniquely and its last column must be integral. ``start``
+    ``order_cols`` must identify rows uniquely and at least one must be integral. ``start``
     may be a literal or a column holding the same value on every row (for example the largest
     stored id plus one, joined in as a one-row table).
     """
-    *lead, last = order_cols
-    bucket_cols = [*lead, "_bucket"]
-    staged = df.withColumn("_bucket", F.floor(F.col(last) / F.lit(bucket_width)))
+    first = next(k for k, name in enumerate(order_cols) if isinstance(df.schema[name].dataType, IntegralType))
+    bucket_cols = [*order_cols[:first], "_bucket"]
+    staged = df.withColumn("_bucket", F.floor(F.col(order_cols[first]) / F.lit(bucket_width)))
     counts = staged.groupBy(*bucket_cols).agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy(*bucket_cols).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0))).drop("_n")

@@ -1,14 +1,13 @@
 """Case- and accent-insensitive string matching, kept inside the JVM.
 
-Names in the shop are compared ignoring case and accents. Rather than a per-row Python helper,
-every name is mapped to a *fold key* with built-in expressions (``lower``, ``translate`` and a
-few ``replace`` calls for letters that expand to two). Joins, grouping and pattern matches then
-run on plain strings: hash-partitionable, codegen-friendly and identical on every executor.
-
-The character map is derived from Unicode data by rule: every letter in the Latin, Greek and
-Cyrillic blocks whose compatibility decomposition is one base letter plus combining marks maps
-to that base letter. Letters that carry a stroke or are ligatures have no decomposition but
-collate as their base letters under the Unicode collation algorithm, so they are listed by hand.
+Whole names are compared, joined and grouped under Spark's ``UNICODE_CI_AI`` collation
+(:func:`name_key`). Wildcard terms need a pattern match on part of a name, which collations do not
+offer, so there names and terms are mapped to a *fold key* with built-in expressions.
+
+The fold's character map is derived from Unicode data by rule: every letter in the Latin, Greek
+and Cyrillic blocks whose compatibility decomposition is one base letter plus combining marks maps
+to that base letter, and combining marks are dropped. The collation also merges a few letters that
+have no such decomposition; they are listed by hand. It keeps the Cyrillic short i apart.
 """
 
 from __future__ import annotations
@@ -19,65 +18,65 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NAME_COLLATION = "UNICODE_CI_AI"
+
 _BLOCKS = (range(0x00C0, 0x0250), range(0x0370, 0x0400), range(0x0400, 0x0530),
            range(0x1E00, 0x1F00))
 
-# Letters with a stroke or bar: no decomposition, but primary-equal to the base letter.
-STROKE_LETTERS = {"ø": "o", "đ": "d", "ħ": "h", "ł": "l", "ŧ": "t", "ƀ": "b", "ɨ": "i", "ı": "i"}
+# Letters without a decomposition that the collation treats as another letter.
+EQUAL_LETTERS = {"ø": "o", "đ": "d", "ð": "d", "ħ": "h", "ł": "l", "ŀ": "l", "ґ": "г", "ς": "σ"}
 # Ligatures and sharp s, which compare equal to two letters.
 EXPANDING_LETTERS = {"æ": "ae", "œ": "oe", "ß": "ss"}
+# A letter of its own, although it decomposes into another letter and a mark.
+SHORT_I = "й"
+COMBINING_MARKS = "".join(map(chr, range(0x0300, 0x0370)))
 
 
 def _build_maps() -> tuple[str, str, dict[str, str]]:
-    src, dst, multi = [], [], dict(EXPANDING_LETTERS)
+    single, multi = dict(EQUAL_LETTERS), dict(EXPANDING_LETTERS)
     for cp in chain.from_iterable(_BLOCKS):
         low = chr(cp).lower()
-        if len(low) != 1 or low in STROKE_LETTERS or low in multi or low in src:
+        if len(low) != 1 or low == SHORT_I or low in single or low in multi:
             continue
         base = "".join(c for c in unicodedata.normalize("NFKD", low) if not unicodedata.combining(c))
-        if base == low or not base:
+        base = EQUAL_LETTERS.get(base, base)
+        if base == low or not base.isalpha():
             continue
         if len(base) == 1:
-            src.append(low)
-            dst.append(base)
-        elif base.isascii() and base.isalpha():
+            single[low] = base
+        elif base.isascii():
             multi[low] = base
-    for letter, base in STROKE_LETTERS.items():
-        src.append(letter)
-        dst.append(base)
-    return "".join(src), "".join(dst), multi
+    return "".join(single), "".join(single.values()), multi
 
 
 FOLD_FROM, FOLD_TO, FOLD_MULTI = _build_maps()
-_PY_TABLE = str.maketrans(FOLD_FROM, FOLD_TO)
+_PY_TABLE = str.maketrans(FOLD_FROM, FOLD_TO, COMBINING_MARKS)
+
+
+def name_key(col: Column | str) -> Column:
+    """The name under a collation in which equality ignores case and accents."""
+    return F.collate(F.col(col) if isinstance(col, str) else col, NAME_COLLATION)
 
 
 def fold_text(value: str) -> str:
     """Fold a Python string exactly as :func:`fold` folds a column."""
-    out = value.lower().translate(_PY_TABLE)
+    out = value.lower().replace(unicodedata.normalize("NFD", SHORT_I), SHORT_I).translate(_PY_TABLE)
     for letter, base in FOLD_MULTI.items():
         out = out.replace(letter, base)
     return out
 
 
 def fold(col: Column | str) -> Column:
-    """Fold key of a string column: equal keys mean equal ignoring case and accents."""
-    out = F.translate(F.lower(F.col(col) if isinstance(col, str) else col), FOLD_FROM, FOLD_TO)
+    """Fold key of a string column, in which parts of names can be found ignoring case and accents."""
+    out = F.lower(F.col(col) if isinstance(col, str) else col)
+    out = F.replace(out, F.lit(unicodedata.normalize("NFD", SHORT_I)), F.lit(SHORT_I))
+    # translate() drops the characters that have no counterpart.
+    out = F.translate(out, FOLD_FROM + COMBINING_MARKS, FOLD_TO)
     for letter, base in FOLD_MULTI.items():
         out = F.replace(out, F.lit(letter), F.lit(base))
     return out
 
 
-def fold_sql(expr: str) -> str:
-    """The same fold written as SQL text (``translate``/``replace``), for SQL checks."""
-    def quote(s: str) -> str:
-        return "'" + s.replace("'", "''") + "'"
-    out = f"translate(lower({expr}), {quote(FOLD_FROM)}, {quote(FOLD_TO)})"
-    for letter, base in FOLD_MULTI.items():
-        out = f"replace({out}, {quote(letter)}, {quote(base)})"
-    return out
-
-
 def _regex_literal(text: str) -> str:
     return "".join(c if (c.isalnum() and c.isascii()) or not c.isascii() else "\\" + c for c in text)
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.checks import first_failure, trimmed
 from marketlake.functions.ids import consecutive_ids
-from marketlake.functions.text import fold
+from marketlake.functions.text import name_key
 
 BOM = "\ufeff"
 # A decimal number, optionally signed, with an optional exponent; no digit separators.
@@ -66,9 +66,9 @@ def validate_catalog(parsed: DataFrame, products: DataFrame, taken_names: DataFr
     ``taken_names`` (a ``name`` column) replaces the stored product names when given, for
     example to add the names of lines seen by earlier uploads.
     """
-    keyed = parsed.withColumn("_key", fold("name"))
+    keyed = parsed.withColumn("_key", name_key("name"))
     names = taken_names if taken_names is not None else products.select("name")
-    stored = names.select(fold("name").alias("_key")).distinct()
+    stored = names.select(name_key("name").alias("_key")).distinct()
     first_use = (keyed.where(F.col("_key").isNotNull())
                  .groupBy("_key").agg(F.min(F.struct("file", "line_no")).alias("_first")))
     stored_flag = stored.withColumn("_stored", F.lit(True))
@@ -118,27 +118,27 @@ def new_products(accepted: DataFrame, products: DataFrame) -> DataFrame:
 
 def _listed_categories(accepted: DataFrame) -> DataFrame:
     return accepted.select("file", "line_no", F.posexplode("categories").alias("position", "category")) \
-        .withColumn("position", F.col("position").cast("int")).withColumn("_key", fold("category"))
+        .withColumn("position", F.col("position").cast("int")).withColumn("_key", name_key("category"))
 
 
 def new_categories(accepted: DataFrame, categories: DataFrame) -> DataFrame:
     """(id, name): listed names not stored yet, one per name ignoring case and accents,
     spelled and numbered by first occurrence in (file, line_no, position) order."""
     listed = _listed_categories(accepted)
-    stored = categories.select(fold("name").alias("_key"))
+    stored = categories.select(name_key("name").alias("_key"))
     fresh = listed.join(stored, "_key", "left_anti")
     first = (fresh.groupBy("_key")
              .agg(F.min(F.struct("file", "line_no", "position", "category")).alias("_f"))
              .select("_f.file", "_f.line_no", "_f.position", F.col("_f.category").alias("name")))
     numbered = consecutive_ids(first, ["file", "line_no", "position"], _next_id(categories), "id")
-    return numbered.select("id", "name", fold("name").alias("_key"))
+    return numbered.select("id", "name", name_key("name").alias("_key"))
 
 
 def new_links(accepted: DataFrame, categories: DataFrame, products_added: DataFrame,
               categories_added: DataFrame) -> DataFrame:
     """(file, line_no, position, product_id, category_id) for every listed category name."""
     listed = _listed_categories(accepted)
-    stored = (categories.groupBy(fold("name").alias("_key"))
+    stored = (categories.groupBy(name_key("name").alias("_key"))
               .agg(F.min("id").alias("_stored_id")))
     added = categories_added.select("_key", F.col("id").alias("_new_id"))
     products_ids = products_added.select("file", "line_no", F.col("id").alias("product_id"))

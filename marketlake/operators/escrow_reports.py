@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.money import share
+from marketlake.functions.times import seconds_between
 
 STORE_PERCENT = 80
 COURIER_PERCENT = 20
@@ -123,7 +124,7 @@ def stale_unpaid_orders(orders: DataFrame, escrows: DataFrame, days: int = 14,
     j = orders_with_escrows(orders.where(F.col("status") == "CREATED"),
                             escrows.where(~F.col("is_paid")))
     cutoff = as_of - F.make_dt_interval(F.lit(days))
-    age = F.floor(F.timestamp_diff("SECOND", F.col("created_at"), as_of) / F.lit(86_400))
+    age = F.floor(seconds_between(F.col("created_at"), as_of) / F.lit(86_400))
     return (j.where(F.col("created_at") < cutoff)
             .select("order_id", "email", "created_at", age.cast("bigint").alias("age_days")))
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.functions.times import seconds_between
+
 BUCKET_WIDTH = 1 << 16
 
 
@@ -36,5 +38,4 @@ def late_event_report(events: DataFrame) -> DataFrame:
     with_max = max_of_earlier(keyed, "order_id", "event_id", "ts", "_latest")
     return (with_max.where(F.col("ts") < F.col("_latest"))
             .select("event_id", "order_id", "ts",
-                    F.timestamp_diff("SECOND", F.col("ts"), F.col("_latest")).cast("bigint")
-                    .alias("behind_seconds")))
+                    seconds_between(F.col("ts"), F.col("_latest")).alias("behind_seconds")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.search import product_categories_named
 
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+TIMESTAMP_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 
 def order_history(products: DataFrame, categories: DataFrame, product_categories: DataFrame,
@@ -32,7 +32,7 @@ def order_history(products: DataFrame, categories: DataFrame, product_categories
     return (orders.select(F.col("id").alias("order_id"), "email", "price", "status", "created_at")
             .join(nested, "order_id", "left")
             .select("order_id", "email", "price", "status",
-                    F.date_format("created_at", TIMESTAMP_FORMAT).alias("timestamp"),
+                    F.left(F.col("created_at").cast("string"), F.lit(TIMESTAMP_LENGTH)).alias("timestamp"),
                     F.coalesce("products", F.array().cast(
                         "array<struct<name:string,price:double,quantity:int,categories:array<string>>>"))
                     .alias("products")))

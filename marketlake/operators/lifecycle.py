@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.joins import left_join_nonnull
 from marketlake.functions.checks import first_failure, is_blank, is_valid_address, normalize_address, trimmed
 from marketlake.functions.money import share
+from marketlake.functions.times import seconds_between
 from marketlake.operators.escrow_reports import COURIER_PERCENT, STORE_PERCENT, orders_with_escrows
 
 ORDER_ID_PATTERN = r"\A\+?[0-9]+\z"
@@ -175,8 +176,7 @@ class Replay:
         t = self.times.where(F.col("t_deliver").isNotNull()).withColumnRenamed("_key", "order_id")
         return (t.join(self.state.select("order_id", "created_at"), "order_id")
                 .select("order_id", "created_at", "delivered_at",
-                        F.timestamp_diff("SECOND", F.col("created_at"), F.col("delivered_at"))
-                        .cast("bigint").alias("lead_seconds")))
+                        seconds_between(F.col("created_at"), F.col("delivered_at")).alias("lead_seconds")))
 
 
 def replay_lifecycle(events: DataFrame, orders: DataFrame, escrows: DataFrame) -> Replay:

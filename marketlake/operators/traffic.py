@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators.accounts import access_gate
+from marketlake.functions.times import hour_start
+from marketlake.operators.accounts import route_admits
 
 SESSION_GAP_SECONDS = 30 * 60
 
 
 def traffic_by_route_hour(calls: DataFrame) -> DataFrame:
-    gated = access_gate(calls).join(calls.select("call_id", "ts"), "call_id")
-    return (gated.groupBy("route", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour_start"))
+    """Calls of each route and clock hour, and how many of them the route's role check denies."""
+    return (calls.groupBy("route", hour_start(F.col("ts")).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("calls"),
-                 F.count(F.when(F.col("error").isNotNull(), 1)).alias("denied")))
+                 F.count_if(~route_admits(F.col("route"), F.col("role"))).alias("denied")))
 
 
 def api_sessions(calls: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
-from marketlake.functions.text import fold_text
-
 _NUMBER = re.compile(r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?")
 
 
+def same_name(name):
+    """Equal for names that differ in case and accents only."""
+    letters = unicodedata.normalize("NFD", name.casefold())
+    return "".join(c for c in letters if not unicodedata.combining(c))
+
+
 def price_of(text):
     if text is None:
         return None
@@ -31,13 +36,13 @@ def upload(lines, products, categories):
             line = line[1:]
         fields = line.split(",")
         parsed.append((file, no, fields))
-    seen = {fold_text(n) for _, n in products}
+    seen = {same_name(n) for _, n in products}
     errors = {}
     for file, no, fields in parsed:
         name = fields[1] if len(fields) >= 2 else None
-        taken = name is not None and fold_text(name) in seen
+        taken = name is not None and same_name(name) in seen
         if name is not None:
-            seen.add(fold_text(name))
+            seen.add(same_name(name))
         if len(fields) != 3:
             errors[(file, no)] = f"Incorrect number of values on line {no}."
         elif price_of(fields[2]) is None:
@@ -56,7 +61,7 @@ def upload(lines, products, categories):
         verdicts[file] = (len(nos), err is None, err, len(nos) if err is None else 0)
     next_pid = max((i for i, _ in products), default=0) + 1
     next_cid = max((i for i, _ in categories), default=0) + 1
-    stored_cats = {fold_text(n): i for i, n in categories}
+    stored_cats = {same_name(n): i for i, n in categories}
     new_products, new_categories, links = [], [], []
     for file, no, fields in parsed:
         if not verdicts[file][1]:
@@ -65,7 +70,7 @@ def upload(lines, products, categories):
         next_pid += 1
         new_products.append((pid, file, no, fields[1], float(price_of(fields[2]))))
         for pos, cat in enumerate(fields[0].split("|")):
-            key = fold_text(cat)
+            key = same_name(cat)
             if key not in stored_cats:
                 stored_cats[key] = next_cid
                 new_categories.append((next_cid, cat))
