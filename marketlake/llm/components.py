@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm import tables
 from marketlake.session import scratch_path
 
 
+def _ranked(node: str, turn: int) -> Column:
+    """The node behind its rank in this round: none in even rounds, which leaves the node's own order."""
+    rank = F.xxhash64(F.lit(turn), node) if turn % 2 else F.lit(0)
+    return F.struct(rank.alias("rank"), F.col(node).alias("node"))
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(node, component) for every node of the links (a, b); components are named by one of their nodes.
 
-    Each round gives every node a new random rank, moves it to the lowest-ranked of itself and its
-    neighbours, and keeps the links between the nodes that are left. These shrink by a constant
-    factor a round, on long chains too. A node moved to stays linked with where it moves itself,
-    so following the moves of all rounds in order leads all nodes of a component to one. Null
-    nodes and links from a node to itself are ignored; without links the result is empty.
+    Each round ranks the nodes, moves each to the lowest-ranked of itself and its neighbours, and
+    keeps the links between the nodes that are left. Ranks are the nodes' own order in the first
+    round and every other one, which gathers stars around their smallest node at once, and new
+    random numbers in between, which shrink long chains by a constant factor. A node moved to stays
+    linked with where it moves itself, so following the moves of all rounds in order leads all
+    nodes of a component to one. Null nodes and links from a node to itself are ignored; without
+    links the result is empty.
     """
     spark = links.sparkSession
     links = links.select("a", "b").where("a <> b")
@@ -26,9 +34,7 @@ def connected(links: DataFrame) -> DataFrame:
         if links.isEmpty():
             break
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        salt = F.lit(len(moves))
-        best = F.min(F.struct(F.xxhash64(salt, "b").alias("rank"), F.col("b").alias("node")))
-        own = F.struct(F.xxhash64(salt, "a").alias("rank"), F.col("a").alias("node"))
+        best, own = F.min(_ranked("b", len(moves))), _ranked("a", len(moves))
         moved = both.groupBy("a").agg(best.alias("best")).select(F.col("a").alias("node"), F.least("best", own)["node"].alias("to"))
         moved = tables.saved(moved, scratch_path(spark, "component-moves"))
         moves.append(moved)

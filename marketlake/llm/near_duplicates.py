@@ -283,13 +283,17 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     centres = prefixes.groupBy("shingle").agg(F.min("set_id").alias("a"))
     stars = prefixes.join(centres, "shingle").where("a <> set_id").select("a", F.col("set_id").alias("b")).distinct()
     links = tables.saved(_linked(stars, points), scratch_path(spark, "links"))
-    rest = _linked(_unconnected_pairs(prefixes, points, connected(links)), points)
-    rest = tables.saved(rest, scratch_path(spark, "links"))
-
-    components = tables.saved(connected(links.union(rest)), scratch_path(spark, "components"))
-    labelled = classes.join(components, classes.set_id == components.node, "left").select(
-        "set_id", "first", F.coalesce("component", "set_id").alias("component")
-    )
+    near = tables.saved(connected(links), scratch_path(spark, "components"))
+    rest = tables.saved(_linked(_unconnected_pairs(prefixes, points, near), points), scratch_path(spark, "links"))
+
+    # The remaining links join whole components of the first ones.
+    for end in ("a", "b"):
+        to = near.select(F.col("node").alias(end), "component")
+        rest = rest.join(to, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    joined = tables.saved(connected(rest), scratch_path(spark, "components")).toDF("component", "whole")
+    labelled = classes.join(near.withColumnRenamed("node", "set_id"), "set_id", "left")
+    labelled = labelled.select("set_id", "first", F.coalesce("component", "set_id").alias("component"))
+    labelled = labelled.join(joined, "component", "left").select("set_id", "first", F.coalesce("whole", "component").alias("component"))
     firsts = labelled.groupBy("component").agg(F.min("first").alias("chosen"))
     chosen = labelled.join(firsts, "component").select("set_id", "chosen")
     return described.join(chosen, "set_id", "left").select(
