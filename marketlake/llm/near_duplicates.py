@@ -8,11 +8,14 @@ reaches a threshold. The join works in steps that each leave fewer documents:
    takes 32 bits of each shingle, gathered by ranges of shingles; a rare false match only keeps a
    set that drops out later.
 3. Of what is left, two sets that link share one of each set's rarest shingles (its prefix). Each
-   set is compared with one other for each prefix shingle, which links most near copies.
-4. Sets that share a prefix shingle but are not connected yet are points whose coordinates count
-   the shingles in hashed groups. A packed R-tree over the points of a prefix shingle finds the
-   pairs whose overlap could suffice: two boxes, or points, overlap by at most the summed minima
-   of their coordinates. The pairs that survive are compared exactly.
+   set is compared with one other for each prefix shingle, which links most near copies. As the
+   shingles of a group of copies agree on a few such centres, the pairs stay few.
+4. Prefix shingles whose smallest set is the same form a family, with all their sets; copies
+   share most of their shingles, so they meet in one family instead of once for each shingle.
+   Sets of a family that are not connected yet are points whose coordinates count the shingles in
+   hashed groups. A packed R-tree over a family's points finds the pairs whose overlap could
+   suffice: two boxes, or points, overlap by at most the summed minima of their coordinates. The
+   pairs that survive are compared exactly.
 
 Set ids and shingles are 64-bit hashes.
 """
@@ -34,6 +37,7 @@ from marketlake.session import scratch_path
 SHINGLE_WORDS = 5
 PERCENT = 75
 GROUPS = 128
+CENTRES = 16
 LEAF = 32
 BLOCK_ROWS = 4096
 SHINGLES_PER_TASK = 1_000_000
@@ -214,22 +218,40 @@ def _tree_pairs(ids: np.ndarray, label: np.ndarray, block: np.ndarray, counts: n
     return np.minimum(a, b), np.maximum(a, b)
 
 
-def _unconnected_pairs(prefixes: DataFrame, points: DataFrame, connected_sets: DataFrame) -> DataFrame:
-    """Pairs of sets that share a prefix shingle, lie in different components and may link.
+def _stars(prefixes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each set with one other, the centre, for each of its prefix shingles.
 
-    The sets of a very common shingle are dealt into blocks, and each two blocks meet in one group,
+    The shingles are dealt into CENTRES parts; each part has its own order of the sets, whose first
+    is the centre. So a set that doesn't link with one member of a large group meets others.
+    """
+    order = F.struct(F.xxhash64("set_id", F.pmod("shingle", F.lit(CENTRES))), "set_id")
+    centres = prefixes.groupBy("shingle").agg(F.min(order)["set_id"].alias("centre"))
+    pairs = prefixes.join(centres, "shingle").where("centre <> set_id")
+    return pairs.select(F.least("centre", "set_id").alias("a"), F.greatest("centre", "set_id").alias("b")).distinct()
+
+
+def _families(prefixes: DataFrame) -> DataFrame:
+    """(family, set_id): two sets that share a prefix shingle have a family in common."""
+    smallest = prefixes.groupBy("shingle").agg(F.min("set_id").alias("family"))
+    return prefixes.join(smallest, "shingle").select("family", "set_id").distinct()
+
+
+def _unconnected_pairs(families: DataFrame, points: DataFrame, connected_sets: DataFrame) -> DataFrame:
+    """Pairs of sets that share a family, lie in different components and may link.
+
+    The sets of a very large family are dealt into blocks, and each two blocks meet in one group,
     so that no group holds more than two blocks.
     """
     labels = connected_sets.select(F.col("node").alias("set_id"), "component")
-    rows = prefixes.join(labels, "set_id", "left").withColumn("label", F.coalesce("component", "set_id"))
-    open_shingles = rows.groupBy("shingle").agg(
+    rows = families.join(labels, "set_id", "left").withColumn("label", F.coalesce("component", "set_id"))
+    unfinished = rows.groupBy("family").agg(
         F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"), F.min("label").alias("low"), F.max("label").alias("high")
     )
-    open_shingles = open_shingles.where("low <> high").select("shingle", "blocks")
-    dealt = rows.select("set_id", "shingle", "label").join(open_shingles, "shingle").join(points.select("set_id", "counts"), "set_id")
+    unfinished = unfinished.where("low <> high").select("family", "blocks")
+    dealt = rows.select("set_id", "family", "label").join(unfinished, "family").join(points.select("set_id", "counts"), "set_id")
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    group = F.xxhash64("shingle", F.least("block", "other"), F.greatest("block", "other"))
+    group = F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -280,11 +302,9 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     points = tables.saved(points, scratch_path(spark, "set-points"))
 
     prefixes = tables.saved(_prefixes(points), scratch_path(spark, "prefixes"))
-    centres = prefixes.groupBy("shingle").agg(F.min("set_id").alias("a"))
-    stars = prefixes.join(centres, "shingle").where("a <> set_id").select("a", F.col("set_id").alias("b")).distinct()
-    links = tables.saved(_linked(stars, points), scratch_path(spark, "links"))
+    links = tables.saved(_linked(_stars(prefixes), points), scratch_path(spark, "links"))
     near = tables.saved(connected(links), scratch_path(spark, "components"))
-    rest = tables.saved(_linked(_unconnected_pairs(prefixes, points, near), points), scratch_path(spark, "links"))
+    rest = tables.saved(_linked(_unconnected_pairs(_families(prefixes), points, near), points), scratch_path(spark, "links"))
 
     # The remaining links join whole components of the first ones.
     for end in ("a", "b"):
