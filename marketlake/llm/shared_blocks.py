@@ -1,16 +1,14 @@
-"""Repeated passages: align each document with the earlier ones it overlaps, and delete what they share.
+"""Repeated passages: delete the runs of lines that an earlier document has too.
 
-Documents overlap where they have a line in common. Each line leads to the first document that has
-it, so a line that any number of documents share makes one pair for each later document, never all
-pairs. A pair's common lines are aligned by patience diff: of lines that are unique on both sides,
-the longest run in the same order on both sides stays. Repeats of a line are told apart by counting
-them, so they are unique too. Aligned lines that follow each other on both sides form a block.
+A passage is a run of lines with enough words. Each line lies in the shortest passages that start
+or end with it, and any longer passage is covered by such short ones. So it is enough to look up
+these: each leads to the first document that has it, whatever other lines the two share. That takes
+at most two rows for each line, and no pairs of documents.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,80 +17,64 @@ from marketlake.llm import tables
 from marketlake.llm.near_duplicates import row_key
 from marketlake.session import scratch_path
 
-#: Shorter blocks stay, such as a heading or a single short phrase.
+#: Shorter passages stay, such as a heading or a single short phrase.
 MIN_BLOCK_WORDS = 10
 
+_RUNS = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
+
 
-def align(common: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest run of (later, earlier) line numbers that ascends on both sides."""
-    common = sorted(common)
-    ends: list[int] = []
-    last: list[int] = []
-    before = [-1] * len(common)
-    for k, (_, earlier) in enumerate(common):
-        at = bisect_left(ends, earlier)
-        before[k] = last[at - 1] if at else -1
-        ends[at : at + 1], last[at : at + 1] = [earlier], [k]
-    out, k = [], last[-1] if last else -1
-    while k >= 0:
-        out.append(common[k])
-        k = before[k]
-    return out[::-1]
-
-
-def shared_lines(common: list[tuple[int, int, int]], min_words: int) -> list[int]:
-    """The later side's lines in aligned blocks of enough words, of (later, earlier, words)."""
-    words = {later: n for later, _, n in common}
-    out: list[int] = []
-    block: list[int] = []
-    previous = None
-    for later, earlier in [*align([(a, b) for a, b, _ in common]), (-1, -1)]:
-        if previous != (later - 1, earlier - 1):
-            if sum(words[x] for x in block) >= min_words:
-                out += block
-            block = []
-        block.append(later)
-        previous = later, earlier
-    return out
-
-
-def _lines(documents: DataFrame) -> DataFrame:
-    """(document, line, at, words): for each distinct line of a document, the places where it stands.
+def shortest_runs(words: pa.ListArray, min_words: int) -> pa.ListArray:
+    """For each document's word counts by line, the (first, last) lines of its shortest passages.
+
+    These are, for each line, the shortest run of enough words that starts with it, and the
+    shortest that ends with it. Each line has a word at least.
+    """
+    bounds = words.offsets.to_numpy().astype(np.int64)
+    bounds, counts = bounds - bounds[0], words.flatten().to_numpy()
+    total = np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
+    line = np.arange(len(counts))
+    document = np.repeat(np.arange(len(words)), np.diff(bounds))
+    last = np.searchsorted(total, total[:-1] + min_words) - 1
+    first = np.searchsorted(total, total[1:] - min_words, side="right") - 1
+    starts, ends = last < bounds[document + 1], first >= bounds[document]
+    runs = np.unique(np.stack([np.concatenate([line[starts], first[ends]]), np.concatenate([last[starts], line[ends]])], axis=1), axis=0)
+    owner = document[runs[:, 0]]
+    places = (runs - bounds[owner][:, None]).astype(np.int32)
+    offsets = np.searchsorted(owner, np.arange(len(words) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([places[:, 0], places[:, 1]], fields=list(_RUNS.value_type)))
+
+
+def _passages(documents: DataFrame, min_words: int) -> DataFrame:
+    """(document, passage, first, last): a hash of each shortest passage, and the lines it spans.
 
     ``document`` sorts as the documents do: by doc_id, null last, then by content. Blank lines are
-    not counted, so they neither match nor part a block.
+    not counted, so they neither match nor part a passage.
     """
+
+    @F.arrow_udf("array<struct<first: int, last: int>>")
+    def runs(words: pa.Array) -> pa.Array:
+        return shortest_runs(words, min_words)
+
     document = F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("doc_id"), row_key().alias("key"))
-    kept = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
-    rows = documents.select(document.alias("document"), F.posexplode(kept).alias("place", "text"))
-    words = F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) + 1
-    rows = rows.select("document", F.xxhash64("text").alias("line"), "place", words.alias("words"))
-    return rows.groupBy("document", "line").agg(F.sort_array(F.collect_set("place")).alias("at"), F.first("words").alias("words"))
+    kept = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: F.trim(x) != "")
+    words = F.transform(kept, lambda x: F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1)
+    rows = documents.select(document.alias("document"), F.transform(kept, lambda x: F.xxhash64(x)).alias("lines"), words.alias("words"))
+    rows = rows.select("document", "lines", runs("words").alias("runs"))
+    hashed = F.transform("runs", lambda x: F.struct(F.xxhash64(F.slice("lines", x["first"] + 1, x["last"] - x["first"] + 1)).alias("passage"), x["first"].alias("first"), x["last"].alias("last")))
+    return rows.select("document", F.inline(hashed))
 
 
 def repeated_lines(documents: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
     """(key, places): the lines to delete from a document, counted from 0 without blank lines."""
-    lines = tables.saved(_lines(documents), scratch_path(documents.sparkSession, "document-lines"))
-    first = lines.groupBy("line").agg(F.min(F.struct("document", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = lines.join(first.select("line", "first"), "line").where("document <> first.document")
-    common = F.transform(
-        F.filter(F.arrays_zip("at", F.col("first.at").alias("earlier")), lambda x: x["at"].isNotNull() & x["earlier"].isNotNull()),
-        lambda x: F.struct(x["at"].alias("later"), x["earlier"].alias("earlier"), F.col("words").alias("words")),
-    )
-    pairs = pairs.select("document.key", F.col("first.document").alias("other"), common.alias("common"))
-    pairs = pairs.groupBy("key", "other").agg(F.flatten(F.collect_list("common")).alias("common"))
-
-    @F.arrow_udf("array<int>")
-    def blocks(column: pa.Array) -> pa.Array:
-        rows = ([(x["later"], x["earlier"], x["words"]) for x in row] for row in column.to_pylist())
-        return pa.array([shared_lines(row, min_words) for row in rows], pa.list_(pa.int32()))
-
-    found = pairs.select("key", blocks("common").alias("places")).where("size(places) > 0")
-    return found.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
+    passages = tables.saved(_passages(documents, min_words), scratch_path(documents.sparkSession, "document-passages"))
+    holders = passages.groupBy("passage").agg(F.min("document").alias("earliest"), F.max("document").alias("latest"))
+    found = passages.join(holders.where("earliest <> latest").select("passage", "earliest"), "passage").where("document <> earliest")
+    places = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))
+    return found.groupBy("document.key").agg(places.alias("places"))
 
 
 def delete_repeated_blocks(documents: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
-    """The documents without the blocks of lines that they share with earlier ones.
+    """The documents without the lines in passages that an earlier one has too.
 
     "Earlier" is by doc_id. A document of which nothing is left goes; blank lines stay in others.
     n_chars follows the text where there is such a column; all others stay as they are. Null and

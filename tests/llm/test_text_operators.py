@@ -115,6 +115,16 @@ def test_repeated_blocks_go_from_the_later_document(spark):
     assert found == {1: rows[0][1], 2: "own\n\nend", 4: None, 5: "", 6: "own\nend"}
 
 
+def test_copies_go_whole_though_their_lines_occurred_apart(spark):
+    lines = [f"short line {k} here" for k in range(6)]
+    filler = "a line of its own that has more than ten words and number {}"
+    rows = [(k, f"{filler.format(k)}\n{line}\n{filler.format(-k)}") for k, line in enumerate(lines, 1)]
+    rows += [(10, "\n".join(lines)), (11, "\n".join(lines)), (12, "\n".join([*lines[3:], "new", *lines[:3]])), (13, "\n".join(lines[:2]))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {row["doc_id"]: row["text"] for row in shared_blocks.delete_repeated_blocks(documents).collect()}
+    assert found == dict(rows[:7]) | {12: "new", 13: rows[9][1]}
+
+
 def test_sketches_recover_all_differences(spark, documents):
     pairs = paragraph_sketch.with_next_text(documents)
     assert pairs.count() == documents.count()
