@@ -1,9 +1,10 @@
 """Personal data in texts: strict patterns, and looser candidates judged by boosted trees.
 
 Strict patterns with checks find e-mail addresses, IP addresses, card and phone numbers. Looser
-patterns propose more spans, which may overlap. Trees trained on the strict findings judge these by
-format and context, and a threshold set on held-out candidates selects the spans to add. All of it
-is built-in column expressions; the trees become one as well.
+patterns propose more spans, which may overlap. Trees judge these by format and context. They learn
+from strict findings rewritten into loose forms, against candidates that fail their kind's check or
+are of another kind. A threshold set on held-out ones selects the spans to add. All of it is
+built-in column expressions; the trees become one as well.
 """
 
 from __future__ import annotations
@@ -26,11 +27,16 @@ BASE = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+_NAME = r"[^\s@<>,;()\[\]{}]"
+_LABEL = r"[^\s@<>,;()\[\]{}.]++"
 CANDIDATES = {
-    "email": r"[^\s@<>,;]++(?:@| ?[(\[]at[)\]] ?)[^\s@<>,;]*+",
-    "ip": r"(?:(?<![0-9])|\G)[0-9]++(?:[.:-][0-9]++)++",
+    "email": rf"(?i)(?:(?<!{_NAME})|\G){_NAME}++(?: ?@ ?| ?[(\[{{] ?at ?[)\]}}] ?| at (?={_LABEL} dot )){_LABEL}(?:(?:\.| ?[(\[{{] ?dot ?[)\]}}] ?| dot ){_LABEL})*+",
+    "ip": r"(?:(?<![0-9])|\G)[0-9]++(?:(?:[.:-]|\[\.\]|\(\.\))[0-9]++)++",
     "phone": r"[+(]?[0-9][0-9 ()./-]{6,40}[0-9]",
 }
+#: Card numbers are sought at each number in a text, for each length, as others may stand next to them.
+CARD_DIGITS = range(14, 20)
+_CARD_GAP = "[ ./_-]{0,3}+"
 KINDS = list(BASE)
 
 #: Bounds of the training sample: documents that are searched for candidates, and candidates.
@@ -39,13 +45,15 @@ TRAINING_CANDIDATES = 20_000
 PRECISION = 0.95
 CONTEXT = 24
 FEATURES = {
+    "kind": lambda x: x["span"]["kind"],
+    "holds": lambda x: x["holds"].cast("int"),
     "length": lambda x: F.length(x["text"]),
     "digits": lambda x: F.length(_digits(x["text"])),
     "dots": lambda x: F.length(x["text"]) - F.length(F.replace(x["text"], F.lit("."), F.lit(""))),
     "at": lambda x: x["text"].contains("@").cast("int"),
     "plus": lambda x: x["text"].startswith("+").cast("int"),
     "spaces": lambda x: F.length(x["text"]) - F.length(F.replace(x["text"], F.lit(" "), F.lit(""))),
-    "luhn": lambda x: _passes_luhn(_digits(x["text"])).cast("int"),
+    "groups": lambda x: F.size(F.split(x["text"], "[^0-9]++")),
     "cue": lambda x: x["before"].rlike(r"(?i)(?:mail|phone|tel|call|fax|contact|card|visa|address|\bip)\W*$").cast("int"),
     "word_before": lambda x: x["before"].rlike(r"[\p{L}\p{N}]$").cast("int"),
     "word_after": lambda x: x["after"].rlike(r"^[\p{L}\p{N}]").cast("int"),
@@ -80,6 +88,30 @@ def _holds(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def _holds_loosely(kind: str, match: Column) -> Column:
+    """Whether a match of a loose pattern can be of its kind at all."""
+    dotted = r"^[0-9]++(?:\.[0-9]++){3}$"
+    if kind == "email":
+        return match.rlike(r"(?i)(?:\.|[ (\[{]dot[ )\]}] ?)\p{L}{2,}$")
+    if kind == "ip":
+        plain = F.regexp_replace(match, r"\[\.\]|\(\.\)", ".")
+        return plain.rlike(dotted) & _holds(kind, plain)
+    return _holds(kind, match) & ~match.rlike(dotted)
+
+
+def _loose_forms(kind: str, match: Column) -> list[Column]:
+    """Other ways in which people write what a strict pattern finds."""
+    if kind == "email":
+        name, host = F.substring_index(match, "@", 1), F.substring_index(match, "@", -1)
+        spelled = F.concat(name, F.lit(" at "), F.replace(host, F.lit("."), F.lit(" dot ")))
+        return [*(F.concat(name, F.lit(at), host) for at in (" (at) ", "(at)", " [at] ")), spelled]
+    if kind == "ip":
+        return [F.replace(match, F.lit("."), F.lit(dot)) for dot in ("[.]", "(.)")]
+    if kind == "card":
+        return [_digits(match), *(F.regexp_replace(_digits(match), "(.{4})(?=.)", f"$1{gap}") for gap in (" ", ".", "  "))]
+    return [F.substring(match, 2, 1 << 30), F.concat(F.lit("00"), F.substring(match, 2, 1 << 30)), F.regexp_replace(match, r"^\+[0-9]{1,3}[ .-]", "")]
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All leftmost non-overlapping matches as structs of text, start and end in code points."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -109,20 +141,51 @@ def _span(x: Column, kind: str) -> Column:
     return F.struct(x["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), x["end"].alias("end"))
 
 
+def _card_matches(text: Column) -> Column:
+    """Like ``matches``, for all runs of whole numbers that together have as many digits as a card."""
+    def of(digits: int) -> Column:
+        pattern = f"(?=((?<![0-9])[0-9](?:{_CARD_GAP}[0-9]){{{digits - 1}}}(?![0-9])))"
+        found = F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
+        # The parts between the starts of matches; the space keeps a first match from starting the text.
+        parts = F.split(F.concat(F.lit(" "), text), pattern)
+        return F.transform(found, lambda x, k: F.struct(x.alias("text"), start(parts, k).alias("start"), (start(parts, k) + F.length(x)).alias("end")))
+
+    def start(parts: Column, k: Column) -> Column:
+        return F.aggregate(F.slice(parts, 1, k + 1), F.lit(-1), lambda total, x: total + F.length(x))
+
+    some = text.rlike(f"[0-9](?:{_CARD_GAP}[0-9]){{{CARD_DIGITS[0] - 1}}}")
+    return F.when(some, F.concat(*map(of, CARD_DIGITS))).otherwise(F.array().cast("array<struct<text:string,start:int,end:int>>"))
+
+
+def _candidate(text: Column, kind: str, x: Column, own: Column) -> Column:
+    """A span with ``own`` as its text, the text around it, and whether it can be right.
+
+    Digits within a longer word, such as a key in hexadecimal, are no number of their own.
+    """
+    before = F.substring(text, F.greatest(x["start"] - CONTEXT, F.lit(0)) + 1, F.least(x["start"], F.lit(CONTEXT)))
+    after = F.substring(text, x["end"] + 1, F.lit(CONTEXT))
+    holds = _holds_loosely(kind, own) & ~before.rlike(r"[\p{L}\p{N}]$") & ~after.rlike(r"^[\p{L}\p{N}]")
+    span = _span(x, kind).alias("span")
+    return F.struct(span, own.alias("text"), before.alias("before"), after.alias("after"), F.coalesce(holds, F.lit(False)).alias("holds"))
+
+
 def candidate_spans(text: Column) -> Column:
-    """Spans of the loose patterns, with their text and the text around them."""
+    """Spans of the loose patterns, with their text, the text around them, and whether they can be right."""
+    def of(kind: str) -> Column:
+        found = _card_matches(text) if kind == "card" else matches(text, CANDIDATES[kind])
+        return F.transform(found, lambda x: _candidate(text, kind, x, x["text"]))
+
+    return F.concat(*map(of, KINDS))
+
+
+def rewritten_spans(text: Column, base: Column) -> Column:
+    """The strict spans as candidates in each of their loose forms."""
     def of(kind: str) -> Column:
-        return F.transform(
-            matches(text, CANDIDATES[kind]),
-            lambda x: F.struct(
-                _span(x, kind).alias("span"),
-                x["text"].alias("text"),
-                F.substring(text, F.greatest(x["start"] - CONTEXT, F.lit(0)) + 1, F.least(x["start"], F.lit(CONTEXT))).alias("before"),
-                F.substring(text, x["end"] + 1, F.lit(CONTEXT)).alias("after"),
-            ),
-        )
+        own = F.filter(base, lambda x: x["kind"] == KINDS.index(kind))
+        forms = lambda x: _loose_forms(kind, F.substring(text, x["start"] + 1, x["end"] - x["start"]))
+        return F.flatten(F.transform(own, lambda x: F.array(*(_candidate(text, kind, x, form) for form in forms(x)))))
 
-    return F.concat(*(of(kind) for kind in CANDIDATES))
+    return F.filter(F.concat(*map(of, KINDS)), lambda x: x["holds"])
 
 
 def _overlaps(span: Column, others: Column) -> Column:
@@ -150,16 +213,22 @@ def margin(model: GBTClassificationModel, candidate: Column) -> Column:
 
 
 def train(documents: DataFrame) -> tuple[GBTClassificationModel, float] | None:
-    """A model of which candidates are like the strict findings, and the margin to add a span from.
+    """A model of which candidates are like loose forms of strict findings, and the margin to add from.
 
-    The margin is the lowest at which ``PRECISION`` of the held-out candidates above it are right.
+    Candidates that may be right but that no strict pattern confirms have no label. The margin is the lowest at which ``PRECISION`` of the held-out candidates above it are right.
     None if the sample lacks candidates of either class, or no margin is good enough.
     """
     share = TRAINING_DOCUMENTS / max(documents.count(), 1)
     sample = documents.where((F.xxhash64("doc_id") / 2.0**64 + 0.5) < share).select("text")
-    found = sample.select(base_spans(F.col("text")).alias("base"), F.explode(candidate_spans(F.col("text"))).alias("candidate"))
-    label = _overlaps(F.col("candidate.span"), F.col("base")).cast("double").alias("label")
-    rows = found.select(label, *(make(F.col("candidate")).cast("double").alias(name) for name, make in FEATURES.items()))
+    found = sample.select("text", base_spans(F.col("text")).alias("base"))
+    wrong = F.filter(candidate_spans(F.col("text")), lambda x: ~x["holds"] | _overlaps(x["span"], F.filter("base", lambda y: y["kind"] != x["span"]["kind"])))
+    right = rewritten_spans(F.col("text"), F.col("base"))
+
+    def labelled(spans: Column, label: float) -> Column:
+        return F.transform(spans, lambda x: F.struct(F.lit(label).alias("label"), x.alias("candidate")))
+
+    found = found.select(F.inline(F.concat(labelled(right, 1.0), labelled(wrong, 0.0))))
+    rows = found.select("label", *(make(F.col("candidate")).cast("double").alias(name) for name, make in FEATURES.items()))
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.limit(TRAINING_CANDIDATES))
     rows = rows.select("label", "features", (F.pmod(F.xxhash64(*FEATURES), F.lit(5)) == 0).alias("held")).persist()
     learn, held = rows.where("NOT held"), rows.where("held")
@@ -190,7 +259,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     if trained is None:
         return found.select("doc_id", "base", F.col("base").alias("spans"))
     model, least = trained
-    fresh = F.filter(candidate_spans(F.col("text")), lambda x: ~_overlaps(x["span"], F.col("base")))
+    fresh = F.filter(candidate_spans(F.col("text")), lambda x: x["holds"] & ~_overlaps(x["span"], F.col("base")))
     added = F.transform(F.filter(fresh, lambda x: margin(model, x) >= least), lambda x: x["span"])
     return found.select("doc_id", "base", F.array_sort(F.array_distinct(F.concat("base", added))).alias("spans"))
 

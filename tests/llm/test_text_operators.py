@@ -167,6 +167,26 @@ def test_personal_data_spans(spark):
     assert spans == {1: places, 2: "", 3: ""}
 
 
+def test_loose_forms_of_personal_data_are_added(spark):
+    # Made-up addresses and numbers; the card numbers only pass the checksum.
+    rows = []
+    for k in range(240):
+        card = "4111 1111 1111 1111" if k % 2 else "5500005555555559"
+        odd = f"ids {4000000000000000 + 10 * k + 1} {k}.300.2.1 a@b {k}-{k}-10 {2000 + k}/10/11"
+        rows.append((k, f"{'word ' * (k % 7)}mail u{k}@host{k}.example.org ip 10.0.{k}.1, {card}; +1 (262) 555-{1000 + k} or {odd}"))
+    loose = {
+        "email": ["jo (at) host.example.org", "al(at)host.example.org"],
+        "card": ["4111111111111111", "5500005555555559"],
+        "phone": ["1 (262) 555-0100"],
+    }
+    text = "é write jo (at) host.example.org or al(at)host.example.org, pay 4111111111111111 5500005555555559; call 1 (262) 555-0100, not 4111111111111112 or ab2625550100cd"
+    rows += [(1000, text)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 1000")
+    row = found.select(F.size("base").alias("n"), personal_data.as_text(F.col("spans")).alias("spans")).first()
+    places = {f"{kind}:{text.index(x)}:{text.index(x) + len(x)}" for kind, own in loose.items() for x in own}
+    assert row["n"] == 0 and set(row["spans"].split(",")) == places
+
+
 def test_pipeline_keeps_columns_and_most_labelled_good_documents(spark):
     root = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
     documents = spark.read.parquet(f"{root}/documents.parquet")
