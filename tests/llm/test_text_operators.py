@@ -156,6 +156,21 @@ def test_licences_match_whatever_their_spelling(spark):
     assert {row["doc_id"]: row["licence"] for row in found} == {1: "plain", 2: None, 3: None}
 
 
+def test_common_licences_are_known_whoever_holds_them(spark):
+    text = {file.stem: file.read_text(encoding="utf-8") for file in licences.TEXTS.glob("*.txt")}
+    bsd = text["BSD-3-Clause"].replace("the copyright holder nor", "Example Works, Inc. nor").replace("THE COPYRIGHT HOLDERS AND", "EXAMPLE WORKS AND")
+    rows = [
+        ("MIT", f"The MIT License (MIT)\n\nCopyright (c) 2020 Someone\n\n{text['MIT']}"),
+        ("BSD-3-Clause", f"Copyright 2001 Example Works\nAll rights reserved.\n\n{bsd}"),
+        ("Apache-2.0", text["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2019 Someone")),
+        (None, text["MIT"] + "Other terms apply."),
+        *text.items(),
+    ]
+    documents = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {row["doc_id"]: row["licence"] for row in licences.find_licences(documents, licences.common_licences(spark)).collect()}
+    assert found == {k: name for k, (name, _) in enumerate(rows)}
+
+
 def test_personal_data_spans(spark):
     # Made-up addresses and numbers; the card number only passes the checksum.
     text = "é mail a.b@example.org, ip 10.0.0.1 or 10.0.0.999, card 4111 1111 1111 1111, +1 (262) 555-0100"
