@@ -30,6 +30,9 @@ RULES = (
 _CANONICAL = r"""(?i)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 
+#: Query parameters that only tell where a visitor came from.
+_TRACKING = r"(?i)^(?:utm_[^=]*|gclid|dclid|fbclid|msclkid|yclid|igshid|mc_cid|mc_eid|_ga)(?:=|$)"
+
 
 def host(url: Column) -> Column:
     """Between the first ``://`` and the next ``/``, ``?`` or ``#``, A-Z lower-cased; else empty."""
@@ -43,23 +46,39 @@ def path(url: Column) -> Column:
 
 
 def canonical(url: Column) -> Column:
-    """The address that a site's spellings of one page share: https, no www. or m., no query or
-    fragment, no trailing slash and no .html."""
+    """The address that a site's spellings of one page share: https, no www. or m., no fragment or
+    tracking parameters, no trailing slash and no .html."""
     bare = F.regexp_replace(host(url), r"^(?:www|m)\.", "")
-    return F.concat(F.lit("https://"), bare, F.regexp_replace(path(url), r"(?:/index)?(?:\.html?)?/*$", ""))
+    query = F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^?#]*\?([^#]*)", 1), F.lit(""))
+    kept = F.array_join(F.filter(F.split(query, "&"), lambda x: (x != "") & ~x.rlike(_TRACKING)), "&")
+    query = F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise("")
+    return F.concat(F.lit("https://"), bare, F.regexp_replace(path(url), r"(?:/index)?(?:\.html?)?/*$", ""), query)
+
+
+def resolved(target: Column, page: Column) -> Column:
+    """The address that a link target without a host names on a page, with ``.`` and ``..`` followed."""
+    own = F.regexp_extract(target, r"(?s)^[^?#]*", 0)
+    folder = F.regexp_replace(path(page), "[^/]*$", "")
+    whole = F.when(own == "", path(page)).when(own.startswith("/"), own).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), own))
+    steps = F.aggregate(
+        F.split(F.regexp_replace(whole, "^/", ""), "/"),
+        F.array().cast("array<string>"),
+        lambda done, x: F.when(x == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(x == ".", done).otherwise(F.concat(done, F.array(x))),
+    )
+    return F.concat(F.lit("https://"), host(page), F.lit("/"), F.array_join(steps, "/"), F.substring(target, F.length(own) + 1, F.length(target)))
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
     """(a, b): addresses of one page, from canonical links, immediate redirects and spellings.
 
-    Relative targets count if they start with ``/``.
+    Relative targets are resolved against the page's address.
     """
     def absolute(target: Column) -> Column:
         target = F.replace(target, F.lit("&amp;"), F.lit("&"))
         return (
-            F.when(target.contains("://"), target)
+            F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
             .when(target.startswith("//"), F.concat(F.lit("https:"), target))
-            .when(target.startswith("/"), F.concat(F.lit("https://"), host(F.col("url")), target))
+            .when((target != "") & ~target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), resolved(target, F.col("url")))
         )
 
     named = pages.where(F.col("url").contains("://"))

@@ -156,6 +156,21 @@ def test_licences_match_whatever_their_spelling(spark):
     assert {row["doc_id"]: row["licence"] for row in found} == {1: "plain", 2: None, 3: None}
 
 
+def test_queries_tell_pages_apart_and_relative_links_count(spark):
+    link = '<link rel="canonical" href="{}">'
+    pages = [
+        (1, "https://a.test/item?id=1", link.format("https://bad.test/x")),
+        (2, "https://a.test/item?id=2", ""),
+        (3, "http://www.a.test/item?utm_source=y&id=1#top", ""),
+        (4, "https://a.test/b/c/page", link.format("../other?k=1")),
+        (5, "https://a.test/b/other?k=1", link.format("https://bad.test/y")),
+        (6, "https://a.test/b/c/more", link.format("mailto:x")),
+    ]
+    rules = spark.createDataFrame([("block", "bad.test", "/")], "verdict string, host string, path string")
+    found = url_aliases.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules)
+    assert {row["page_id"] for row in found.where("verdict = 'block'").collect()} == {1, 3, 4, 5}
+
+
 def test_common_licences_are_known_whoever_holds_them(spark):
     text = {file.stem: file.read_text(encoding="utf-8") for file in licences.TEXTS.glob("*.txt")}
     bsd = text["BSD-3-Clause"].replace("the copyright holder nor", "Example Works, Inc. nor").replace("THE COPYRIGHT HOLDERS AND", "EXAMPLE WORKS AND")
