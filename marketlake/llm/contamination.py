@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm import tables, words
 from marketlake.llm.piece_cache import binary_rows
+from marketlake.session import scratch_path
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 5
@@ -203,7 +204,8 @@ def mark_contamination(
     no words. An existing column of that name is replaced; all others stay as they are.
 
     The benchmark is searched in blocks of at most about ``block_windows`` windows, so the memory
-    of a task and the data sent to it are bounded for a benchmark of any size.
+    of a task and the data sent to it are bounded for a benchmark of any size. The marks are saved
+    after each block but the last, so that no task holds the windows of several.
     """
     spark = documents.sparkSession
     cuts = _item_windows(benchmark, window).persist()
@@ -214,6 +216,8 @@ def mark_contamination(
         block = cuts.where(F.pmod(F.xxhash64("n", "words"), F.lit(max(1, blocks))) == k)
         mark = _marker(spark, _prefixed(documents, block, shingle), shingle)
         out = out.withColumn(result, mark(F.col("text"), F.col(result)))
+        if k < blocks - 1:
+            out = tables.saved(out, scratch_path(spark, "contamination"))
     cuts.unpersist()
     return out
 

@@ -101,6 +101,7 @@ def test_contamination_in_several_blocks(spark, documents, texts):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     for block in (2, 1000):
         marked = contamination.mark_contamination(documents, benchmark, "key", block_windows=block)
+        assert marked._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1  # one block at a time
         found = {row["doc_id"]: row["key"] for row in marked.collect()}
         assert (found[1]["n_hit"], found[1]["items"]) == (len(items[0][1].split()), ["7"])
         assert found[texts.index("one")]["items"] == ["8"] and found[texts.index(None)]["n_words"] == 0
