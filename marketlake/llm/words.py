@@ -122,6 +122,14 @@ def words_of(texts: pa.Array, accepted: np.ndarray) -> Words:
     return Words(hashes, np.repeat(np.arange(len(bounds) - 1), np.diff(first)), first, start, end)
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each span, as they are; equal bytes have equal hashes everywhere."""
+    up, down = _power_table(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
+
+
 def grams(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash for each run of ``width`` consecutive values, also for runs that cross texts."""
     count = len(hashes) - width + 1
