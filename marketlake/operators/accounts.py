@@ -48,12 +48,15 @@ class Registration:
     new_accounts: DataFrame
 
 
-def register_accounts(requests: DataFrame, accounts: DataFrame) -> Registration:
-    """Judge registration requests in request_id order and build the accepted accounts."""
-    regs = requests.where(F.col("action").isin(*REGISTER_ACTIONS))
-    role = F.when(F.col("action") == "register_customer", F.lit("customer")).otherwise(F.lit("courier"))
+def role_of_action() -> Column:
+    """The role of the account that a registration asks for."""
+    return F.when(F.col("action") == "register_customer", F.lit("customer")).otherwise(F.lit("courier"))
+
+
+def registration_error() -> Column:
+    """What is wrong with a registration by itself, whoever is registered already."""
     email = F.col("email")
-    basic = first_failure([
+    return first_failure([
         (is_blank(F.col("forename")), "Field forename is missing."),
         (is_blank(F.col("surname")), "Field surname is missing."),
         (is_blank(email), "Field email is missing."),
@@ -61,8 +64,13 @@ def register_accounts(requests: DataFrame, accounts: DataFrame) -> Registration:
         (~is_valid_email(email), "Invalid email."),
         (F.length("password") < MIN_PASSWORD, "Invalid password."),
     ])
-    staged = regs.select("request_id", "forename", "surname", "email", "credential",
-                         role.alias("role"), basic.alias("_basic"), F.lower(email).alias("_email"))
+
+
+def register_accounts(requests: DataFrame, accounts: DataFrame) -> Registration:
+    """Judge registration requests in request_id order and build the accepted accounts."""
+    regs = requests.where(F.col("action").isin(*REGISTER_ACTIONS))
+    staged = regs.select("request_id", "forename", "surname", "email", "credential", role_of_action().alias("role"),
+                         registration_error().alias("_basic"), F.lower("email").alias("_email"))
     stored = accounts.select(F.lower("email").alias("_email")).distinct().withColumn("_stored", F.lit(True))
     first = _first_per_email(staged.where(F.col("_basic").isNull()))
     j = left_join_nonnull(left_join_nonnull(staged, stored, "_email"), first, "_email")

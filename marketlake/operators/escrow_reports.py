@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.checks import normalize_address
 from marketlake.functions.money import share
 from marketlake.functions.times import seconds_between
 
@@ -22,7 +23,7 @@ def contract_key(col: Column | str) -> Column:
 
 def orders_with_escrows(orders: DataFrame, escrows: DataFrame, how: str = "inner") -> DataFrame:
     """One row per order joined to the escrow of its contract (ignoring case)."""
-    o = orders.select(F.col("id").alias("order_id"), "price", "status", "created_at", "email",
+    o = orders.select(F.col("id").alias("order_id"), "price", "status", "created_at", "email", "contract",
                       contract_key("contract").alias("_contract"))
     e = escrows.select(contract_key("contract").alias("_contract"), "customer", "courier", "owner",
                        "order_amount", "store_amount", "courier_amount", "is_paid", "is_picked",
@@ -30,6 +31,11 @@ def orders_with_escrows(orders: DataFrame, escrows: DataFrame, how: str = "inner
     return o.join(e, "_contract", how).drop("_contract")
 
 
+def shop_owner(escrows: DataFrame) -> Column:
+    """The wallet that owns most of the stored escrows, which new ones get too; null if there are none."""
+    return escrows.select(F.mode(normalize_address(F.col("owner")), deterministic=True)).scalar()
+
+
 def escrow_status(orders: DataFrame, escrows: DataFrame) -> DataFrame:
     """Each order with its escrow's buyer and flags."""
     return orders_with_escrows(orders, escrows).select(

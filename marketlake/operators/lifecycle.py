@@ -16,7 +16,8 @@ the earlier transitions:
 So the replay is three grouped ``min`` aggregations, each joined to the candidates of the next,
 followed by one per-event verdict expression. ``min`` combines map-side, so an order that draws
 a large share of all events is never gathered into one task, and no per-order event list is
-ever built. Calls with a missing or unknown order id are judged without any grouping.
+ever built. Calls with a missing or unknown order id are judged without any grouping. All four
+steps read the calls with their order's state, which are joined and written once.
 """
 
 from __future__ import annotations
@@ -31,12 +32,15 @@ from marketlake.functions.checks import first_failure, is_blank, is_valid_addres
 from marketlake.functions.money import share
 from marketlake.functions.times import seconds_between
 from marketlake.operators.escrow_reports import COURIER_PERCENT, STORE_PERCENT, orders_with_escrows
+from marketlake.session import saved
 
 ORDER_ID_PATTERN = r"\A\+?[0-9]+\z"
 ACTIONS = ("pay", "pickup", "deliver")
 
-STATE_COLUMNS = ["order_id", "price", "status", "created_at", "customer", "courier", "order_amount",
-                 "store_amount", "courier_amount", "is_paid", "is_picked", "is_delivered"]
+STATE_COLUMNS = ["order_id", "price", "status", "created_at", "contract", "owner", "customer", "courier",
+                 "order_amount", "store_amount", "courier_amount", "is_paid", "is_picked", "is_delivered"]
+# What the checks of a call look at.
+JUDGED_COLUMNS = ["order_id", "price", "status", "customer", "is_paid", "is_picked"]
 
 
 def order_state(orders: DataFrame, escrows: DataFrame) -> DataFrame:
@@ -61,7 +65,7 @@ def keys_error(credential_status: Column) -> Column:
 
 def _with_state(events: DataFrame, state: DataFrame) -> DataFrame:
     keyed = events.withColumn("_key", parse_order_key(F.col("order_id")))
-    s = state.select([F.col(c).alias("s_" + c) for c in STATE_COLUMNS])
+    s = state.select([F.col(c).alias("s_" + c) for c in JUDGED_COLUMNS])
     return left_join_nonnull(keyed, s, "_key", "s_order_id")
 
 
@@ -70,23 +74,26 @@ def _has_funds(balance: Column, price: Column) -> Column:
 
 
 def transition_times(joined: DataFrame) -> DataFrame:
-    """Per order with events: the event ids (and ts, address) of its accepted pay, pickup, deliver."""
+    """Per order with events: event id, ts and address of its accepted pay and pickup, id and ts of its deliver."""
     e = F.col("event_id")
     known = joined.where(F.col("s_order_id").isNotNull())
     pays = (known.where((F.col("action") == "pay") & ~F.col("s_is_paid")
                         & (F.col("credential_status") == "ok")
                         & _has_funds(F.col("balance"), F.col("s_price")))
-            .groupBy("_key").agg(F.min(e).alias("t_pay")))
+            .groupBy("_key").agg(F.min(F.struct(e.alias("id"), "ts", "address")).alias("_pay")))
+    pays = pays.select("_key", F.col("_pay.id").alias("t_pay"), F.col("_pay.ts").alias("paid_at"),
+                       F.col("_pay.address").alias("payer"))
     pickups = (known.where((F.col("action") == "pickup") & (F.col("s_status") == "CREATED")
                            & is_valid_address(F.col("address")))
-               .join(pays, "_key", "left")
+               .join(pays.select("_key", "t_pay"), "_key", "left")
                .where(F.col("s_is_paid") | (F.col("t_pay") < e))
-               .groupBy("_key").agg(F.min(F.struct(e.alias("id"), F.col("address"))).alias("_pick")))
-    pickups = pickups.select("_key", F.col("_pick.id").alias("t_pick"),
+               .groupBy("_key").agg(F.min(F.struct(e.alias("id"), "ts", "address")).alias("_pick")))
+    pickups = pickups.select("_key", F.col("_pick.id").alias("t_pick"), F.col("_pick.ts").alias("picked_at"),
                              F.col("_pick.address").alias("pick_address"))
     delivers = (known.where((F.col("action") == "deliver") & (F.col("credential_status") == "ok")
                             & (F.lower("address") == F.lower("s_customer")))
-                .join(pays, "_key", "left").join(pickups.select("_key", "t_pick"), "_key", "left")
+                .join(pays.select("_key", "t_pay"), "_key", "left")
+                .join(pickups.select("_key", "t_pick"), "_key", "left")
                 .where(((F.col("s_status") == "PENDING")
                         | ((F.col("s_status") == "CREATED") & (F.col("t_pick") < e)))
                        & (F.col("s_is_paid") | (F.col("t_pay") < e))
@@ -104,7 +111,7 @@ def _before(t: Column, e: Column) -> Column:
 
 def judge_events(joined: DataFrame, times: DataFrame) -> DataFrame:
     """The verdict of every event given its order's transition times."""
-    j = joined.join(times, "_key", "left")
+    j = left_join_nonnull(joined, times.select("_key", "t_pay", "t_pick", "t_deliver"), "_key")
     e = F.col("event_id")
     init = F.col("s_status")
     status = (F.when(_before(F.col("t_deliver"), e), F.lit("COMPLETE"))
@@ -139,19 +146,25 @@ def judge_events(joined: DataFrame, times: DataFrame) -> DataFrame:
              .when(action == "pickup", pickup)
              .when(action == "deliver", deliver)
              .otherwise(F.lit("Invalid order id.")))
-    return j.select("event_id", "ts", "order_id", "action", error.alias("error"))
+    return j.select("event_id", "ts", "order_id", "action", error.alias("error"), "address",
+                    F.col("s_order_id").alias("order"))
 
 
 @dataclass(frozen=True)
 class Replay:
-    """Verdicts of a replay, the transition times per order and the state they start from."""
+    """Verdicts of a replay, the transition times per order and the state they start from.
+
+    ``verdicts`` names each call's order as a number too (``order``), null where no order with an
+    escrow is meant.
+    """
 
     verdicts: DataFrame
     times: DataFrame
     state: DataFrame
 
-    def final_state(self) -> DataFrame:
-        """Every order with an escrow after all accepted events, as merged into the tables."""
+    def settled(self) -> DataFrame:
+        """Every order with an escrow, its contract and owner, when it was paid, picked up and
+        delivered in this log, and its state after that."""
         t = self.times.withColumnRenamed("_key", "order_id")
         s = self.state.join(t, "order_id", "left")
         paid_now = F.col("t_pay").isNotNull()
@@ -160,7 +173,8 @@ class Replay:
         status = (F.when(delivered_now, F.lit("COMPLETE")).when(picked_now, F.lit("PENDING"))
                   .otherwise(F.col("status")))
         return s.select(
-            "order_id", status.alias("status"),
+            "order_id", "contract", "owner", "order_amount", "t_pay", "paid_at", "payer", "t_pick", "picked_at",
+            "t_deliver", "delivered_at", status.alias("status"),
             (F.col("is_paid") | paid_now).alias("is_paid"),
             (F.col("is_picked") | picked_now).alias("is_picked"),
             (F.col("is_delivered") | delivered_now).alias("is_delivered"),
@@ -171,6 +185,11 @@ class Replay:
             F.when(paid_now, share(F.col("order_amount"), COURIER_PERCENT)).otherwise(F.col("courier_amount"))
             .alias("courier_amount"))
 
+    def final_state(self) -> DataFrame:
+        """Every order with an escrow after all accepted events, as merged into the tables."""
+        return self.settled().select("order_id", "status", "is_paid", "is_picked", "is_delivered", "courier",
+                                     "store_amount", "courier_amount")
+
     def deliveries(self) -> DataFrame:
         """Orders whose deliver call was accepted, with placement and confirmation times."""
         t = self.times.where(F.col("t_deliver").isNotNull()).withColumnRenamed("_key", "order_id")
@@ -182,7 +201,7 @@ class Replay:
 def replay_lifecycle(events: DataFrame, orders: DataFrame, escrows: DataFrame) -> Replay:
     """Judge deduplicated lifecycle ``events`` (one row per event_id) against the stored state."""
     state = order_state(orders, escrows)
-    joined = _with_state(events, state)
+    joined = saved(_with_state(events, state), "lifecycle-calls")
     times = transition_times(joined)
     return Replay(judge_events(joined, times), times, state)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.operators import account_history as ah
 from marketlake.operators import accounts as ac
 from marketlake.operators import traffic as tr
 from marketlake.sources.tables import read_table
@@ -23,6 +24,11 @@ def account_deletion(spark: SparkSession, root: str) -> DataFrame:
                               read_table(spark, root, "accounts")).verdicts
 
 
+def accounts_after_requests(spark: SparkSession, root: str) -> DataFrame:
+    history = ah.replay_accounts(read_table(spark, root, "account_requests"), read_table(spark, root, "accounts"))
+    return history.accounts.drop("credential")
+
+
 def access_gate(spark: SparkSession, root: str) -> DataFrame:
     return ac.access_gate(read_table(spark, root, "api_calls"))
 

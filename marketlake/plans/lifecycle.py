@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import lifecycle as lc
+from marketlake.operators import settlement as se
 from marketlake.sources.tables import read_log, read_table
 
 
@@ -43,3 +44,15 @@ def delivery_lead_times(spark: SparkSession, root: str) -> DataFrame:
 
 def lifecycle_error_summary(spark: SparkSession, root: str) -> DataFrame:
     return lc.error_summary(_replay(spark, root).verdicts)
+
+
+def settlement_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return se.settlement_ledger(_replay(spark, root), read_table(spark, root, "escrows"))
+
+
+def courier_delivery_times(spark: SparkSession, root: str) -> DataFrame:
+    return se.courier_delivery_times(_replay(spark, root))
+
+
+def payment_retry_patterns(spark: SparkSession, root: str) -> DataFrame:
+    return se.payment_retry_patterns(_replay(spark, root))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: adaptive execution (runtime join choice, partition
 # coalescing and skew splitting), UTC session time so calendar days and hours do not shift with
@@ -62,3 +62,15 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the shared folder for one run's intermediate output."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write the rows once to the shared folder and go on from there.
+
+    For results that several outputs use: each of them then reads the columns it needs instead of
+    repeating the work, and a lost executor repeats none of it either.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, purpose)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
