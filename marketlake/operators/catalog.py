@@ -17,14 +17,16 @@ New ids are dense and follow (file, line_no) order; they are assigned without a
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.checks import first_failure, trimmed
 from marketlake.functions.ids import consecutive_ids
+from marketlake.functions.joins import left_join_nonnull
 from marketlake.functions.text import name_key
+from marketlake.session import saved
 
 BOM = "\ufeff"
 # A decimal number, optionally signed, with an optional exponent; no digit separators.
@@ -72,7 +74,7 @@ def validate_catalog(parsed: DataFrame, products: DataFrame, taken_names: DataFr
     first_use = (keyed.where(F.col("_key").isNotNull())
                  .groupBy("_key").agg(F.min(F.struct("file", "line_no")).alias("_first")))
     stored_flag = stored.withColumn("_stored", F.lit(True))
-    joined = (keyed.join(first_use, "_key", "left").join(stored_flag, "_key", "left"))
+    joined = left_join_nonnull(left_join_nonnull(keyed, first_use, "_key"), stored_flag, "_key")
     repeated = F.struct("file", "line_no") > F.col("_first")
     taken = F.coalesce(F.col("_stored"), F.lit(False)) | F.coalesce(repeated, F.lit(False))
     price = parse_price(F.col("price_text"))
@@ -148,15 +150,49 @@ def new_links(accepted: DataFrame, categories: DataFrame, products_added: DataFr
                     F.coalesce("_stored_id", "_new_id").alias("category_id")))
 
 
-@dataclass(frozen=True)
 class CatalogUpload:
-    """Everything one upload produces: verdicts and the rows to append to each table."""
+    """Everything one upload produces: verdicts and the rows to append to each table.
 
-    line_errors: DataFrame
-    files: DataFrame
-    products: DataFrame
-    categories: DataFrame
-    links: DataFrame
+    Each result is planned when it is first asked for. The judged lines are written once for all that
+    need more than a look at them.
+    """
+
+    def __init__(self, lines: DataFrame, products: DataFrame, categories: DataFrame,
+                 taken_names: DataFrame | None = None) -> None:
+        self._validated = validate_catalog(parse_catalog(lines), products, taken_names)
+        self._stored_products, self._stored_categories = products, categories
+
+    @property
+    def line_errors(self) -> DataFrame:
+        return catalog_line_errors(self._validated)
+
+    @cached_property
+    def _judged(self) -> DataFrame:
+        return saved(self._validated, "catalog-lines")
+
+    @cached_property
+    def files(self) -> DataFrame:
+        return gate_files(self._judged)
+
+    @cached_property
+    def _accepted(self) -> DataFrame:
+        return accepted_lines(self._judged, self.files)
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return new_products(self._accepted, self._stored_products)
+
+    @cached_property
+    def _categories(self) -> DataFrame:
+        return new_categories(self._accepted, self._stored_categories)
+
+    @property
+    def categories(self) -> DataFrame:
+        return self._categories.drop("_key")
+
+    @cached_property
+    def links(self) -> DataFrame:
+        return new_links(self._accepted, self._stored_categories, self.products, self._categories)
 
     def product_rows(self) -> DataFrame:
         return self.products.select("id", "name", "price")
@@ -173,11 +209,4 @@ class CatalogUpload:
 def upload_catalog(lines: DataFrame, products: DataFrame, categories: DataFrame,
                    taken_names: DataFrame | None = None) -> CatalogUpload:
     """Validate raw catalog lines and derive every row an accepted upload adds."""
-    validated = validate_catalog(parse_catalog(lines), products, taken_names)
-    files = gate_files(validated)
-    accepted = accepted_lines(validated, files)
-    added_products = new_products(accepted, products)
-    added_categories = new_categories(accepted, categories)
-    links = new_links(accepted, categories, added_products, added_categories)
-    return CatalogUpload(catalog_line_errors(validated), files, added_products,
-                         added_categories.drop("_key"), links)
+    return CatalogUpload(lines, products, categories, taken_names)

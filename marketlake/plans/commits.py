@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.ids import consecutive_ids
 from marketlake.operators import accounts as ac
 from marketlake.operators import catalog as ca
+from marketlake.operators import escrow_reports as er
 from marketlake.operators import integrity
 from marketlake.operators import intake as it
 from marketlake.operators import lifecycle as lc
@@ -34,7 +35,7 @@ def commit_catalog_upload(spark: SparkSession, root: str, target: str) -> None:
 def commit_order_intake(spark: SparkSession, root: str, target: str) -> None:
     orders, lines, escrows = (read_table(spark, root, n) for n in ("shop_orders", "order_lines", "escrows"))
     intake = it.intake_orders(read_log(spark, root, "order_requests"), read_table(spark, root, "products"),
-                              orders)
+                              orders, owner=er.shop_owner(escrows))
     next_line = F.coalesce(lines.select(F.max("id")).scalar(), F.lit(0)) + F.lit(1)
     new_lines = consecutive_ids(intake.lines, ["order_id", "line_no"], next_line, "id")
     sinks.write_snapshot(sinks.append_rows(orders, intake.order_rows()), table_path(target, "shop_orders"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.operators.escrow_reports import shop_owner
 from marketlake.session import scratch_path
 from marketlake.sources.tables import read_table
 from marketlake.streaming import accounts as acs
@@ -41,7 +42,8 @@ def live_product_sales(spark: SparkSession, root: str) -> DataFrame:
 def order_intake_stream(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "intake-stream")
     verdicts = ins.run_intake_stream(spark, root, read_table(spark, root, "products"),
-                                     read_table(spark, root, "shop_orders"), f"{base}/out", f"{base}/checkpoint")
+                                     read_table(spark, root, "shop_orders"), f"{base}/out", f"{base}/checkpoint",
+                                     owner=shop_owner(read_table(spark, root, "escrows")))
     return verdicts.select("request_id", "error", "price", "order_amount", "order_id")
 
 

@@ -12,7 +12,7 @@ A re-run of a batch after a failure overwrites that batch's own output folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,11 +28,12 @@ VERDICTS = T.StructType([
 
 
 def run_intake_stream(spark: SparkSession, source_root: str, products: DataFrame, orders: DataFrame,
-                      output_root: str, checkpoint_path: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      output_root: str, checkpoint_path: str, max_files_per_trigger: int | None = None,
+                      owner: Column | str | None = None) -> DataFrame:
     """Judge every order request available under ``source_root``; returns all verdicts so far.
 
-    Writes ``verdicts``, ``orders``, ``lines`` and ``escrows`` tables under ``output_root``.
+    Writes ``verdicts``, ``orders``, ``lines`` and ``escrows`` tables under ``output_root``. ``owner`` is the
+    wallet that new escrows pay.
     """
     verdict_path = f"{output_root}/verdicts"
     stored_max = orders.select(F.max("id")).first()[0] or 0
@@ -48,7 +49,7 @@ def run_intake_stream(spark: SparkSession, source_root: str, products: DataFrame
                                   "request_id", "left_anti")
             prior_max = prior.select(F.max("order_id")).first()[0] or 0
             intake = intake_orders(fresh, products, orders,
-                                   next_order_id=F.lit(max(stored_max, prior_max) + 1))
+                                   next_order_id=F.lit(max(stored_max, prior_max) + 1), owner=owner)
             verdicts = intake.verdicts.persist()
             write_batch(verdicts.select(*VERDICTS.fieldNames()), verdict_path, batch_id)
             write_batch(intake.order_rows(), f"{output_root}/orders", batch_id)
