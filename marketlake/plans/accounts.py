@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import account_history as ah
 from marketlake.operators import accounts as ac
+from marketlake.operators import journeys as jo
 from marketlake.operators import traffic as tr
 from marketlake.sources.tables import read_table
 
@@ -49,3 +50,7 @@ def api_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_daily_active_callers(spark: SparkSession, root: str) -> DataFrame:
     return tr.approx_daily_active_callers(read_table(spark, root, "api_calls"))
+
+
+def customer_journey_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return jo.customer_journey_funnel(read_table(spark, root, "api_calls"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.ids import consecutive_ids
 from marketlake.operators import accounts as ac
 from marketlake.operators import catalog as ca
+from marketlake.operators import documents as do
 from marketlake.operators import escrow_reports as er
 from marketlake.operators import integrity
 from marketlake.operators import intake as it
@@ -75,3 +76,9 @@ def write_statistics_reports(spark: SparkSession, root: str, target: str) -> Non
                                         read_table(spark, root, "product_categories"), orders, lines)
     sinks.write_report(sinks.product_statistics_report(products), f"{target}/product_statistics")
     sinks.write_report(sinks.category_statistics_report(categories), f"{target}/category_statistics")
+
+
+def write_search_document(spark: SparkSession, root: str, target: str, name_term: str = "", category_term: str = "") -> None:
+    found = do.search_document(*[read_table(spark, root, n) for n in ("products", "categories", "product_categories")],
+                               name_term=name_term, category_term=category_term)
+    do.write_document(found, do.SEARCH_SECTIONS, target)

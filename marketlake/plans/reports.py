@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import customers as cu
+from marketlake.operators import documents as do
 from marketlake.operators import escrow_reports as er
 from marketlake.operators import history as hi
 from marketlake.operators import search as se
@@ -106,3 +107,13 @@ def orders_to_deliver(spark: SparkSession, root: str) -> DataFrame:
 
 def deliver_queue_json(spark: SparkSession, root: str) -> DataFrame:
     return hi.deliver_queue_json(*_t(spark, root, "shop_orders"))
+
+
+def search_document(spark: SparkSession, root: str, name_term: str = "", category_term: str = "") -> DataFrame:
+    return do.search_document(*_t(spark, root, "products", "categories", "product_categories"),
+                              name_term=name_term, category_term=category_term)
+
+
+def order_status_documents(spark: SparkSession, root: str) -> DataFrame:
+    return do.order_status_documents(*_t(spark, root, "products", "categories", "product_categories",
+                                         "shop_orders", "order_lines"))
