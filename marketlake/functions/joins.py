@@ -27,7 +27,8 @@ def left_join_nonnull(left: DataFrame, right: DataFrame, left_key: str, right_ke
     staged = left.withColumn("_salt", salt.cast("int"))
     other = right.withColumnRenamed(right_key, "_rkey") if same else right
     rkey = "_rkey" if same else right_key
-    other = other.withColumn("_rsalt", F.lit(0))
+    # Always 0, but not a constant: Spark would take a constant out of the join key, and the salt with it.
+    other = other.withColumn("_rsalt", F.pmod(F.xxhash64(rkey), F.lit(1)).cast("int"))
     joined = staged.join(other, (staged[left_key] == other[rkey]) & (staged["_salt"] == other["_rsalt"]), "left")
     joined = joined.drop("_salt", "_rsalt")
     return joined.drop("_rkey") if same else joined

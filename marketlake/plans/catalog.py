@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import catalog as ca
+from marketlake.sources.catalog_files import read_catalog_files
 from marketlake.sources.tables import read_table
 
 
@@ -36,3 +37,9 @@ def catalog_new_categories(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_new_links(spark: SparkSession, root: str) -> DataFrame:
     return _upload(spark, root).links
+
+
+def catalog_file_check(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Every line of the catalog file at ``path`` with its message, as an upload to the shop under ``root`` would judge it."""
+    lines = ca.validate_catalog(ca.parse_catalog(read_catalog_files(spark, path)), read_table(spark, root, "products"))
+    return lines.select("line_no", "name", "error")

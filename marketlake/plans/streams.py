@@ -17,7 +17,6 @@ from marketlake.streaming import accounts as acs
 from marketlake.streaming import catalog as cas
 from marketlake.streaming import intake as ins
 from marketlake.streaming import lifecycle as lcs
-from marketlake.streaming.common import read_log_stream
 
 
 def _run_lifecycle(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
@@ -54,11 +53,9 @@ def account_request_stream(spark: SparkSession, root: str) -> DataFrame:
     return verdicts.select("request_id", "action", "error")
 
 
-def catalog_folder_watch(spark: SparkSession, root: str) -> DataFrame:
+def catalog_folder_watch(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """The verdicts of the catalog files in the upload ``folder``, against the shop under ``root``."""
     base = scratch_path(spark, "catalog-watch")
-    lines = read_log_stream(spark, root, "catalog_lines")
-    files = cas.run_catalog_watch(spark, lines, read_table(spark, root, "products"),
-                                  read_table(spark, root, "categories"),
-                                  read_table(spark, root, "product_categories"), f"{base}/out",
-                                  f"{base}/checkpoint")
+    files = cas.run_catalog_watch(spark, folder, read_table(spark, root, "products"), read_table(spark, root, "categories"),
+                                  read_table(spark, root, "product_categories"), f"{base}/out", f"{base}/checkpoint")
     return files.select("file", "lines", "accepted", "error", "new_products")

@@ -1,6 +1,7 @@
 """Catalog files ingested continuously as they land, each file accepted or rejected whole.
 
-Every micro-batch holds whole files and is validated with the batch rules of
+The stream's rows are files, not lines, so a file is never divided between micro-batches, and an
+empty file is judged too. Each batch is validated with the batch rules of
 :mod:`marketlake.operators.catalog` against the stored catalog plus everything earlier batches
 added. Names seen on any earlier line block later lines, as in one large upload, so the state
 carried between batches is three appended tables (products, categories, names seen) read back
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.operators.catalog import parse_catalog, upload_catalog
-from marketlake.sources.catalog_files import catalog_lines_from_files
+from marketlake.sources.catalog_files import empty_files, literal_path, read_catalog_lines
 from marketlake.streaming.common import earlier_batches, read_output, run_available, write_batch
 
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 FILES = T.StructType([
     T.StructField("file", T.StringType()), T.StructField("lines", T.LongType()),
     T.StructField("accepted", T.BooleanType()), T.StructField("error", T.StringType()),
@@ -29,27 +31,38 @@ CATEGORIES = T.StructType([T.StructField("id", T.LongType()), T.StructField("nam
 NAMES = T.StructType([T.StructField("name", T.StringType())])
 
 
-def catalog_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw catalog files landing in ``folder`` as a stream of (file, line_no, line)."""
-    reader = spark.readStream.format("binaryFile")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return catalog_lines_from_files(reader.load(folder))
+def upload_stream(spark: SparkSession, folder: str, max_files_per_trigger: int) -> DataFrame:
+    """The files landing in ``folder`` as a stream of (path, length), a row for each file that isn't empty."""
+    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder).select("path", "length")
 
 
-def run_catalog_watch(spark: SparkSession, lines: DataFrame, products: DataFrame, categories: DataFrame,
-                      product_categories: DataFrame, output_root: str, checkpoint_path: str) -> DataFrame:
-    """Ingest a stream of catalog lines; returns the file verdicts written so far."""
+def run_catalog_watch(spark: SparkSession, folder: str, products: DataFrame, categories: DataFrame,
+                      product_categories: DataFrame, output_root: str, checkpoint_path: str,
+                      max_files_per_trigger: int = 1000) -> DataFrame:
+    """Ingest the catalog files in ``folder`` that no earlier run has seen; returns all file verdicts so far.
+
+    Files must appear whole, as by a rename. A name counts once: a file that comes again under the name of a
+    judged one is left alone.
+    """
     out = {name: f"{output_root}/{name}" for name in ("files", "products", "categories", "links", "names")}
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
+        judged = earlier_batches(spark, out["files"], batch_id, FILES).select("file")
+        lines = empty_files(spark, folder)
+        # The stream tells which files are new, about as many as one trigger takes, and some twice if names
+        # look like patterns. Their lines are read by many tasks.
+        paths = [literal_path(row["path"]) for row in batch.select("path").distinct().collect()]
+        if paths:
+            lines = lines.unionByName(read_catalog_lines(spark, paths))
+        lines = lines.join(judged, "file", "left_anti")
         added_products = earlier_batches(spark, out["products"], batch_id, PRODUCTS)
         added_categories = earlier_batches(spark, out["categories"], batch_id, CATEGORIES)
         seen = earlier_batches(spark, out["names"], batch_id, NAMES)
         current_products = products.select("id", "name", "price").unionByName(added_products)
         current_categories = categories.select("id", "name").unionByName(added_categories)
         taken = current_products.select("name").unionByName(seen)
-        staged = batch.persist()
+        staged = lines.persist()
         try:
             upload = upload_catalog(staged, current_products, current_categories, taken)
             write_batch(upload.files, out["files"], batch_id)
@@ -66,7 +79,8 @@ def run_catalog_watch(spark: SparkSession, lines: DataFrame, products: DataFrame
         finally:
             staged.unpersist()
 
-    query = (lines.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint_path)
+    files = upload_stream(spark, folder, max_files_per_trigger)
+    query = (files.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start())
     run_available(query)
     return read_output(spark, out["files"], FILES)

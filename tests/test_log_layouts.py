@@ -11,7 +11,7 @@ from marketlake.operators.traffic import api_sessions
 from marketlake.plans import streams
 from marketlake.sources.tables import read_log, read_table
 
-LOGS = "order_requests", "lifecycle_events", "account_requests", "catalog_lines"
+LOGS = "order_requests", "lifecycle_events", "account_requests"
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +30,6 @@ def folders(spark, tmp_path_factory):
     (streams.order_intake_stream, "request_id"),
     (streams.lifecycle_stream, "event_id"),
     (streams.account_request_stream, "request_id"),
-    (streams.catalog_folder_watch, "file"),
 ])
 def test_folder_gives_the_same_rows_as_a_file(spark, folders, job, key):
     one, many = (sorted(row[key] for row in job(spark, root).collect()) for root in folders)
