@@ -8,6 +8,8 @@ at most two rows for each line, and no pairs of documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +75,22 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> Da
     return found.groupBy("document.key").agg(places.alias("places"))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _without_lines(text: Column, places: Column) -> Column:
+    """The text without the lines at these places among its non-blank ones, in time linear in its length."""
+    def left(lines: Column) -> Column:
+        every = F.sequence(F.lit(0), F.size(lines) - 1)
+        full = F.filter(every, lambda k: F.trim(F.get(lines, k)) != "")
+        kept = F.array_except(every, _once(full, lambda at: F.transform(places, lambda k: F.get(at, k))))
+        return F.array_join(F.transform(kept, lambda k: F.get(lines, k)), "\n")
+
+    return _once(F.split(text, "\n"), left)
+
+
 def delete_repeated_blocks(documents: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
     """The documents without the lines in passages that an earlier one has too.
 
@@ -84,19 +102,7 @@ def delete_repeated_blocks(documents: DataFrame, min_words: int = MIN_BLOCK_WORD
     key, places = tables.free_name(documents, "key"), tables.free_name(documents, "places")
     found = repeated_lines(documents.select("doc_id", "text"), min_words).toDF(key, places)
     joined = documents.withColumn(key, row_key()).join(found, key, "left")
-    # Each line with the number of non-blank lines before it.
-    numbered = F.aggregate(
-        F.split("text", "\n"),
-        F.struct(F.lit(0).alias("n"), F.array().cast("array<string>").alias("kept")),
-        lambda state, line: F.struct(
-            (state["n"] + F.when(F.trim(line) != "", 1).otherwise(0)).alias("n"),
-            F.when((F.trim(line) != "") & F.array_contains(places, state["n"]), state["kept"])
-            .otherwise(F.concat(state["kept"], F.array(line)))
-            .alias("kept"),
-        ),
-        lambda state: F.array_join(state["kept"], "\n"),
-    )
-    out = joined.withColumn("text", F.when(F.isnull(places), F.col("text")).otherwise(numbered))
+    out = joined.withColumn("text", F.when(F.isnull(places), F.col("text")).otherwise(_without_lines(F.col("text"), F.col(places))))
     out = out.where(F.isnull(places) | (F.trim(F.replace("text", F.lit("\n"), F.lit(""))) != ""))
     if "n_chars" in documents.columns:
         out = out.withColumn("n_chars", F.when(F.isnull(places), F.col("n_chars")).otherwise(F.length("text")))
