@@ -4,9 +4,11 @@ A document is the set of its distinct word shingles; two link when their Jaccard
 reaches a threshold. The join works in steps that each leave fewer documents:
 
 1. Texts with equal sets form one class and count once from here on.
-2. A set can only link if enough of its shingles occur in other sets. Counting that for all sets
-   takes 32 bits of each shingle, gathered by ranges of shingles; a rare false match only keeps a
-   set that drops out later.
+2. Sets that link share shingles early in any order that all sets keep to. So each set shows only
+   the first part of its shingles, the commonest ones last, and stays if enough of them occur in
+   the first part of other sets. That takes 32 bits of each shingle, gathered by ranges of
+   shingles; a rare false match only keeps a set that drops out later. A passage that very many
+   texts share is hardly ever shown, and other texts that don't link show little in common.
 3. Of what is left, two sets that link share one of each set's rarest shingles (its prefix). Each
    set is compared with one other for each prefix shingle, which links most near copies. As the
    shingles of a group of copies agree on a few such centres, the pairs stay few.
@@ -40,7 +42,13 @@ GROUPS = 128
 CENTRES = 16
 LEAF = 32
 BLOCK_ROWS = 4096
-SHINGLES_PER_TASK = 1_000_000
+SHINGLES_PER_TASK = 3_000_000
+#: Per cent of a set's shingles that it shows beyond those in which linked sets may differ.
+SHOWN = 10
+#: Documents, about, in which common shingles are looked for. They only put shingles in order, which
+#: changes the work and never the result.
+ORDERED_BY = 20_000
+_CELL_BITS = 20
 
 
 def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,8 +74,47 @@ def _set_column(text: Column) -> Column:
     return describe(text)
 
 
-def _shared_counts(documents: DataFrame, tasks: int) -> DataFrame:
-    """(set_id, shared): at least as many of the set's shingles as occur in other sets too."""
+def _shown_in_common(n: str) -> Column:
+    """How many shingles a set of n has at least in common with a linked one, among those that both show.
+
+    Linked sets of a and b shingles show at least the first SHOWN per cent of a or b that they share, whichever
+    is less, and b is no less than PERCENT per cent of a.
+    """
+    return F.expr(f"greatest(1, (({PERCENT} * {n} + 99) div 100) * {SHOWN} div 100)")
+
+
+def _common_cells(documents: DataFrame, share: float) -> np.ndarray:
+    """Whether each range of hashes has far more shingles than others, in a sample of the documents."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in words.text_slices(batch.column(0)):
+                cells, often = np.unique(_sets(part)[0] >> np.uint64(64 - _CELL_BITS), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(often)], ["cell", "often"])
+
+    counted = documents.select("text").sample(share, seed=1).mapInArrow(count, "cell int, often long")
+    counted = counted.groupBy("cell").agg(F.sum("often").alias("often"))
+    mean = (counted.agg(F.sum("often")).first()[0] or 0) / (1 << _CELL_BITS)
+    # At most one cell in eight has that many.
+    found = counted.where(F.col("often") > 8 * mean + 8).select("cell").toPandas()["cell"]
+    common = np.zeros(1 << _CELL_BITS, bool)
+    common[found.to_numpy(np.int64)] = True
+    return common
+
+
+def _shared_counts(documents: DataFrame, tasks: int, common: np.ndarray) -> DataFrame:
+    """(set_id, shared): in sum, at least as many of the shingles that the set shows as other sets show too."""
+    cells = documents.sparkSession.sparkContext.broadcast(common)
+
+    def shown(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles that each set shows, the rare ones first, and where each set's begin."""
+        n = np.diff(bounds)
+        row = np.repeat(np.arange(len(n)), n)
+        last = cells.value[shingles >> np.uint64(64 - _CELL_BITS)]
+        shingles = shingles[np.argsort(2 * row + last, kind="stable")]
+        length = np.minimum(n, n + PERCENT * -n // 100 + np.maximum(1, SHOWN * n // 100))
+        taken = np.arange(len(shingles)) - bounds[:-1][row] < length[row]
+        return shingles[taken], np.concatenate(([0], np.cumsum(length)))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,6 +123,7 @@ def _shared_counts(documents: DataFrame, tasks: int) -> DataFrame:
                 ids, rows = np.unique(ids, return_index=True)
                 if not len(shingles):
                     continue
+                shingles, bounds = shown(shingles, bounds)
                 sizes = np.diff(bounds)[rows]
                 taken = np.repeat(bounds[rows] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
                 shingles, owner = shingles[taken], np.repeat(np.arange(len(rows), dtype=np.uint16), sizes)
@@ -106,30 +154,40 @@ def _shared_counts(documents: DataFrame, tasks: int) -> DataFrame:
                 )
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owners, shingles, done = [], [], []
+        held, sets, done = [], [], []
+        at = 0
         for batch in batches:
-            for row in batch.to_pylist():
-                ids = np.frombuffer(row["ids"], np.uint64)
-                if row["shingles"] is None:  # counted by the sender
-                    done.append((ids, np.frombuffer(row["owner"], "<u4")))
-                else:
-                    owners.append(ids[np.frombuffer(row["owner"], np.uint16)])
-                    shingles.append(np.frombuffer(row["shingles"], "<u4"))
-        if not shingles:
+            ids, owner, shingles = (batch.column(x) for x in ("ids", "owner", "shingles"))
+            for k in range(batch.num_rows):
+                own = np.frombuffer(ids[k].as_py(), np.uint64)
+                if not shingles[k].is_valid:  # counted by the sender
+                    done.append((own, np.frombuffer(owner[k].as_py(), "<u4")))
+                    continue
+                sets.append(own)
+                held.append((np.frombuffer(owner[k].as_py(), np.uint16), np.frombuffer(shingles[k].as_py(), "<u4"), at))
+                at += len(own)
+        if not held:
             return
-        shingle, owner = np.concatenate(shingles), np.concatenate(owners)
-        order = np.argsort(shingle)
-        shingle, owner = shingle[order], owner[order]
-        heads = np.flatnonzero(np.concatenate(([True], shingle[1:] != shingle[:-1])))
-        shared = np.minimum.reduceat(owner, heads) != np.maximum.reduceat(owner, heads)
-        done.append(np.unique(owner[np.repeat(shared, np.diff(np.append(heads, len(shingle))))], return_counts=True))
+        names, number = np.unique(np.concatenate(sets), return_inverse=True)
+        # One number for each shingle and its set sorts in place, which halves the memory that a task needs.
+        both, end = np.empty(sum(len(x) for _, x, _ in held), np.uint64), 0
+        while held:
+            own, rest, first = held.pop()
+            both[end : end + len(rest)] = rest.astype(np.uint64) << np.uint64(32) | number[own.astype(np.int64) + first].astype(np.uint64)
+            end += len(rest)
+        both.sort()
+        heads = np.flatnonzero(np.concatenate(([True], both[1:] >> np.uint64(32) != both[:-1] >> np.uint64(32))))
+        tails = np.append(heads[1:], len(both))
+        # Of equal shingles, the first and last differ if several sets have them.
+        shared = np.repeat(both[heads] != both[tails - 1], tails - heads)
+        often = np.bincount((both[shared] & np.uint64(0xFFFFFFFF)).astype(np.int64), minlength=len(names))
+        done.append((names[often > 0], often[often > 0]))
         ids, which = np.unique(np.concatenate([x for x, _ in done]), return_inverse=True)
         total = np.bincount(which, np.concatenate([x for _, x in done])).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array(total)], ["set_id", "shared"])
 
     sent = documents.select("text").mapInArrow(send, "task int, ids binary, owner binary, shingles binary")
-    received = sent.repartitionById(tasks, F.col("task")).mapInArrow(receive, "set_id long, shared long")
-    return received.groupBy("set_id").agg(F.sum("shared").alias("shared"))
+    return sent.repartitionById(tasks, F.col("task")).mapInArrow(receive, "set_id long, shared long")
 
 
 def _points(texts: DataFrame) -> DataFrame:
@@ -295,8 +353,12 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     classes = tables.saved(classes, scratch_path(spark, "set-classes"))
 
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // SHINGLES_PER_TASK))
-    able = classes.join(_shared_counts(documents, tasks), "set_id").where(f"100 * shared >= {PERCENT} * n")
+    # A set that has near copies hears from each task that it shows shingles to, so there are no more than needed.
+    shown = total * (100 - PERCENT + SHOWN) // 100
+    tasks = max(spark.sparkContext.defaultParallelism, -(-shown // SHINGLES_PER_TASK))
+    common = _common_cells(documents, min(1.0, ORDERED_BY / max(described.count(), 1)))
+    shared = _shared_counts(documents, tasks, common).groupBy("set_id").agg(F.sum("shared").alias("shared"))
+    able = classes.join(shared, "set_id").where(F.col("shared") >= _shown_in_common("n"))
     able = tables.saved(able.select(F.col("first.row_key").alias("row_key")), scratch_path(spark, "able-sets"))
     points = _points(documents.join(able, "row_key").select("text")).dropDuplicates(["set_id"])
     points = tables.saved(points, scratch_path(spark, "set-points"))
