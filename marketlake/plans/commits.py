@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.ids import consecutive_ids
+from marketlake.operators import account_history as ah
 from marketlake.operators import accounts as ac
 from marketlake.operators import catalog as ca
 from marketlake.operators import documents as do
@@ -63,6 +64,12 @@ def commit_account_deletion(spark: SparkSession, root: str, target: str) -> None
     sinks.write_snapshot(deletion.remaining, table_path(target, "accounts"))
 
 
+def commit_account_requests(spark: SparkSession, root: str, target: str) -> None:
+    """The accounts after registrations and deletions that each see the earlier ones."""
+    history = ah.replay_accounts(read_table(spark, root, "account_requests"), read_table(spark, root, "accounts"))
+    sinks.write_snapshot(history.accounts, table_path(target, "accounts"))
+
+
 def write_integrity_quarantine(spark: SparkSession, root: str, target: str) -> None:
     violations = integrity.shop_integrity_check(*[read_table(spark, root, n) for n in (
         "products", "categories", "product_categories", "shop_orders", "order_lines", "escrows")])
