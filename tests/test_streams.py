@@ -10,6 +10,7 @@ from marketlake.operators import lifecycle as lc
 from marketlake.plans import intake as intake_jobs
 from marketlake.plans import lifecycle as lifecycle_jobs
 from marketlake.sources.tables import read_table
+from marketlake.streaming import lifecycle as lifecycle_streams
 from marketlake.streaming.intake import run_intake_stream
 from marketlake.streaming.lifecycle import live_product_sales, run_lifecycle_stream
 
@@ -59,6 +60,17 @@ def test_lifecycle_stream_restarts_to_the_batch_result(spark, small_dir, scratch
     assert _rows(sales, ["product_id", "units"]) == _rows(want, ["product_id", "units"])
 
 
+def test_orders_keep_their_state_in_a_bounded_number_of_groups(spark, tiny_dir, scratch, monkeypatch):
+    monkeypatch.setattr(lifecycle_streams, "BUCKETS", 3)
+    landing, ckpt = os.path.join(scratch, "landing"), os.path.join(scratch, "ckpt")
+    _split(spark, tiny_dir, "lifecycle_events", "event_id", landing, 2)
+    got = run_lifecycle_stream(spark, landing, read_table(spark, tiny_dir, "shop_orders"), read_table(spark, tiny_dir, "escrows"),
+                               os.path.join(scratch, "out"), ckpt, max_files_per_trigger=1)
+    cols = ["event_id", "order_id", "action", "error"]
+    assert _rows(got, cols) == _rows(lifecycle_jobs.lifecycle_replay(spark, tiny_dir), cols)
+    assert spark.read.format("statestore").load(ckpt).count() == 3
+
+
 def test_intake_stream_restarts_to_the_batch_result(spark, small_dir, scratch):
     first, second = os.path.join(scratch, "all"), os.path.join(scratch, "landing")
     _split(spark, small_dir, "order_requests", "request_id", first, 3)
