@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketlake.operators import lifecycle as lc
 from marketlake.plans import intake as intake_jobs
 from marketlake.plans import lifecycle as lifecycle_jobs
+from marketlake.plans import streams as stream_jobs
 from marketlake.sources.tables import read_table
 from marketlake.streaming import lifecycle as lifecycle_streams
 from marketlake.streaming.intake import run_intake_stream
@@ -71,6 +72,14 @@ def test_orders_keep_their_state_in_a_bounded_number_of_groups(spark, tiny_dir,
     assert spark.read.format("statestore").load(ckpt).count() == 3
 
 
+def test_live_sales_do_not_depend_on_the_groups_of_orders(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(lifecycle_streams, "BUCKETS", 3)
+    delivered = lifecycle_jobs.delivery_lead_times(spark, tiny_dir).select("order_id")
+    want = (read_table(spark, tiny_dir, "order_lines").join(delivered, "order_id")
+            .groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("units")))
+    assert _rows(stream_jobs.live_product_sales(spark, tiny_dir), ["product_id", "units"]) == _rows(want, ["product_id", "units"])
+
+
 def test_intake_stream_restarts_to_the_batch_result(spark, small_dir, scratch):
     first, second = os.path.join(scratch, "all"), os.path.join(scratch, "landing")
     _split(spark, small_dir, "order_requests", "request_id", first, 3)
