@@ -7,8 +7,9 @@ import os
 import pytest
 
 from marketlake.plans.catalog import catalog_file_check
-from marketlake.sources.catalog_files import read_catalog_files
+from marketlake.sources.catalog_files import empty_files, read_catalog_files
 from marketlake.sources.tables import read_table
+from marketlake.streaming import catalog
 from marketlake.streaming.catalog import run_catalog_watch
 
 # Made-up upload files, named as people name them.
@@ -75,3 +76,24 @@ def test_each_landed_file_gets_one_verdict_across_a_restart(spark, scratch, tiny
     assert got == {"plain.csv": (2, None), "empty.csv": (1, "Incorrect number of values on line 0."),
                    "newline.csv": (2, "Incorrect number of values on line 0."), "long.csv": (5000, None),
                    "set[1]{a}*.csv": (1, None), "again.csv": (1, "Product PEN already exists.")}
+
+
+def test_one_batch_takes_all_files_that_have_landed(spark, scratch, tiny_dir):
+    shop = [read_table(spark, tiny_dir, name) for name in ("products", "categories", "product_categories")]
+    folder = f"{scratch}/uploads"
+    os.makedirs(folder)
+    for k in range(1001):
+        with open(f"{folder}/{k}.csv", "w", encoding="utf-8") as out:
+            out.write(f"X,Made-up thing {k},1" if k else "")
+    files = run_catalog_watch(spark, folder, *shop, f"{scratch}/out", f"{scratch}/checkpoint")
+    assert files.where("accepted").count() == 1000 and files.count() == 1001
+    assert [x for x in os.listdir(f"{scratch}/out/files") if x.startswith("batch_id=")] == ["batch_id=0"]
+
+
+def test_empty_files_are_looked_for_once_in_a_run(spark, scratch, tiny_dir, monkeypatch):
+    shop = [read_table(spark, tiny_dir, name) for name in ("products", "categories", "product_categories")]
+    folder, calls = f"{scratch}/uploads", []
+    _write(folder, ["plain.csv", "empty.csv", "newline.csv"])
+    monkeypatch.setattr(catalog, "empty_files", lambda *of: calls.append(of) or empty_files(*of))
+    files = run_catalog_watch(spark, folder, *shop, f"{scratch}/out", f"{scratch}/checkpoint", max_files_per_trigger=1)
+    assert files.count() == 3 and len(calls) == 1
