@@ -47,7 +47,7 @@ class Change:
     def write(self, name: str, table: DataFrame) -> DataFrame:
         """Write a table's new snapshot and return it as read from its files."""
         path = f"{self._folder}/{name}.parquet"
-        table.write.parquet(path)
+        table.write.option("compression", "zstd").parquet(path)
         self._written[name] = path
         return self._spark.read.schema(table.schema).parquet(path)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import lifecycle as lc
 from marketlake.plans import lifecycle as jobs
+from marketlake.sources.tables import read_table
 from tests.lifecycle_reference import replay
 
 
@@ -112,6 +113,16 @@ def test_scripted_sequence(spark):
     assert (e3.is_delivered, e3.store_amount, e3.courier_amount) == (True, 9, 2)
 
 
+def test_accepted_calls_merge_as_the_final_state_does(spark, small_dir):
+    orders, escrows = (read_table(spark, small_dir, name) for name in ("shop_orders", "escrows"))
+    result = lc.replay_lifecycle(read_table(spark, small_dir, "lifecycle_events").dropDuplicates(["event_id"]), orders, escrows)
+    want = lc.merge_state(orders, escrows, result.final_state())
+    got = lc.merge_calls(orders, escrows, result.times)
+    for new, old, stored in zip(got, want, (orders, escrows), strict=True):
+        assert new.exceptAll(old).count() == old.exceptAll(new).count() == 0
+        assert new.columns == stored.columns and new.exceptAll(stored).count() > 0
+
+
 def test_revenue_split_laws(spark, small_dir):
     from marketlake.plans.reports import revenue_split
     rows = revenue_split(spark, small_dir).collect()
