@@ -45,10 +45,8 @@ BLOCK_ROWS = 4096
 SHINGLES_PER_TASK = 3_000_000
 #: Per cent of a set's shingles that it shows beyond those in which linked sets may differ.
 SHOWN = 10
-#: Documents, about, in which common shingles are looked for. They only put shingles in order, which
-#: changes the work and never the result.
-ORDERED_BY = 20_000
 _CELL_BITS = 20
+_CELL_PARTS = 64
 
 
 def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,20 +81,33 @@ def _shown_in_common(n: str) -> Column:
     return F.expr(f"greatest(1, (({PERCENT} * {n} + 99) div 100) * {SHOWN} div 100)")
 
 
-def _common_cells(documents: DataFrame, share: float) -> np.ndarray:
-    """Whether each range of hashes has far more shingles than others, in a sample of the documents."""
+def _common_cells(documents: DataFrame, total: int) -> np.ndarray:
+    """Whether each range of hashes has far more of the ``total`` shingles of all documents than others."""
+    # At most one cell in eight has that many.
+    many = 8 * total / (1 << _CELL_BITS) + 8
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often = np.zeros(1 << _CELL_BITS, "<u4")
         for batch in batches:
             for part in words.text_slices(batch.column(0)):
-                cells, often = np.unique(_sets(part)[0] >> np.uint64(64 - _CELL_BITS), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(often)], ["cell", "often"])
-
-    counted = documents.select("text").sample(share, seed=1).mapInArrow(count, "cell int, often long")
-    counted = counted.groupBy("cell").agg(F.sum("often").alias("often"))
-    mean = (counted.agg(F.sum("often")).first()[0] or 0) / (1 << _CELL_BITS)
-    # At most one cell in eight has that many.
-    found = counted.where(F.col("often") > 8 * mean + 8).select("cell").toPandas()["cell"]
+                cells = (_sets(part)[0] >> np.uint64(64 - _CELL_BITS)).astype(np.int64)
+                often += np.bincount(cells, minlength=len(often)).astype("<u4")
+        # The high bytes, mostly zero, stand together, which makes them small when compressed.
+        counts = [x.view(np.uint8).reshape(-1, 4).T.tobytes() for x in np.split(often, _CELL_PARTS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(_CELL_PARTS), pa.int32()), pa.array(counts, pa.binary())], ["part", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts"), strict=True):
+                often = np.frombuffer(counts.as_py(), np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0]
+                sums[part] = sums.get(part, 0) + often.astype(np.int64)
+        for part, often in sums.items():
+            cells = np.flatnonzero(often > many) + part * len(often)
+            yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32))], ["cell"])
+
+    counted = documents.select("text").mapInArrow(count, "part int, counts binary")
+    found = counted.repartition("part").mapInArrow(add, "cell int").toPandas()["cell"]
     common = np.zeros(1 << _CELL_BITS, bool)
     common[found.to_numpy(np.int64)] = True
     return common
@@ -356,7 +367,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     # A set that has near copies hears from each task that it shows shingles to, so there are no more than needed.
     shown = total * (100 - PERCENT + SHOWN) // 100
     tasks = max(spark.sparkContext.defaultParallelism, -(-shown // SHINGLES_PER_TASK))
-    common = _common_cells(documents, min(1.0, ORDERED_BY / max(described.count(), 1)))
+    common = _common_cells(documents, total)
     shared = _shared_counts(documents, tasks, common).groupBy("set_id").agg(F.sum("shared").alias("shared"))
     able = classes.join(shared, "set_id").where(F.col("shared") >= _shown_in_common("n"))
     able = tables.saved(able.select(F.col("first.row_key").alias("row_key")), scratch_path(spark, "able-sets"))

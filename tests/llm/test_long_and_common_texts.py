@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 import time
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.llm import near_duplicates, shared_blocks
 
@@ -23,9 +26,10 @@ def test_a_text_of_many_lines_loses_its_repeats_in_seconds(spark):
     assert found[2] == "".join(own[k] + ("" if k < 20_000 else "\n") for k in range(50_000))
 
 
-@pytest.mark.parametrize("sample", [20_000, 0])
-def test_near_copies_among_common_passages(spark, monkeypatch, sample):
-    monkeypatch.setattr(near_duplicates, "ORDERED_BY", sample)
+@pytest.mark.parametrize("ordered", [True, False])
+def test_near_copies_among_common_passages(spark, monkeypatch, ordered):
+    if not ordered:
+        monkeypatch.setattr(near_duplicates, "_common_cells", lambda *_: np.zeros(1 << near_duplicates._CELL_BITS, bool))
     draw = random.Random(2)
     vocabulary = [f"w{k}" for k in range(3000)]
     common = " ".join(draw.choices(vocabulary, k=60))
@@ -54,3 +58,11 @@ def test_near_copies_among_common_passages(spark, monkeypatch, sample):
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {row["doc_id"]: row["component_id"] for row in near_duplicates.group_near_duplicates(frame).collect()}
     assert found == {k: root(k) for k in range(len(texts))} and links > 20
+
+
+def test_common_shingles_are_counted_in_all_documents(spark):
+    # Each text comes nine times, one more than a range of hashes may have and not be common.
+    texts = spark.range(30_006).select(F.concat(F.lit("one two three four g"), F.expr("id div 9")).alias("text"))
+    shingles = near_duplicates._sets(pa.array([f"one two three four g{k}" for k in range(3334)]))[0]
+    want = np.unique(shingles >> np.uint64(64 - near_duplicates._CELL_BITS))
+    assert np.flatnonzero(near_duplicates._common_cells(texts, 30_006)).tolist() == want.tolist()
