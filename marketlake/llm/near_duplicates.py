@@ -16,8 +16,10 @@ reaches a threshold. The join works in steps that each leave fewer documents:
    share most of their shingles, so they meet in one family instead of once for each shingle.
    Sets of a family that are not connected yet are points whose coordinates count the shingles in
    hashed groups. A packed R-tree over a family's points finds the pairs whose overlap could
-   suffice: two boxes, or points, overlap by at most the summed minima of their coordinates. The
-   pairs that survive are compared exactly.
+   suffice: two boxes, or points, overlap by at most the summed minima of their coordinates. Each
+   point also has a sketch with a bit for each shingle's hash. Sets differ in at least as many
+   shingles as their sketches in bits, which rules out most pairs that merely share a long passage.
+   The pairs that survive are compared exactly.
 
 Set ids and shingles are 64-bit hashes.
 """
@@ -39,6 +41,7 @@ from marketlake.session import scratch_path
 SHINGLE_WORDS = 5
 PERCENT = 75
 GROUPS = 128
+SKETCH_BITS = 2048
 CENTRES = 16
 LEAF = 32
 BLOCK_ROWS = 4096
@@ -47,6 +50,7 @@ SHINGLES_PER_TASK = 3_000_000
 SHOWN = 10
 _CELL_BITS = 20
 _CELL_PARTS = 64
+_KEY_BITS = 24
 
 
 def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -201,8 +205,31 @@ def _shared_counts(documents: DataFrame, tasks: int, common: np.ndarray) -> Data
     return sent.repartitionById(tasks, F.col("task")).mapInArrow(receive, "set_id long, shared long")
 
 
+def _possible_keys(keys: DataFrame) -> Column:
+    """Whether the row_key may be one of ``keys``: its lowest bits are those of one."""
+    cell = F.pmod("row_key", F.lit(1 << _KEY_BITS)) + 1
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits")
+    found = keys.groupBy(F.bitmap_bucket_number(cell).alias("part")).agg(bits).toPandas()
+    marked = np.zeros((1 << _KEY_BITS) // 8, np.uint8)
+    for part, part_bits in zip(found["part"], found["bits"], strict=True):
+        marked[(part - 1) * len(part_bits) : part * len(part_bits)] = np.frombuffer(part_bits, np.uint8)
+    marks = keys.sparkSession.sparkContext.broadcast(marked)
+
+    @F.arrow_udf("boolean")
+    def possible(row_keys: pa.Array) -> pa.Array:
+        cells = row_keys.to_numpy() & ((1 << _KEY_BITS) - 1)
+        return pa.array((marks.value[cells >> 3] >> (cells & 7) & 1).astype(bool))
+
+    return possible("row_key")
+
+
+def _texts_of(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """The text of each of the ``keys``, once. Nearly all other texts go before any are shuffled."""
+    return documents.where(_possible_keys(keys)).join(keys, "row_key").dropDuplicates(["row_key"]).select("text")
+
+
 def _points(texts: DataFrame) -> DataFrame:
-    """(set_id, n, shingles, counts) of the texts; counts has a number for each group of shingles."""
+    """(set_id, n, shingles, counts, sketch) of the texts; counts has a number for each group of shingles."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,15 +238,18 @@ def _points(texts: DataFrame) -> DataFrame:
                 row = np.repeat(np.arange(len(part)), np.diff(bounds))
                 cell = row * GROUPS + (shingles >> np.uint64(40)).astype(np.int64) % GROUPS
                 counts = np.bincount(cell, minlength=len(part) * GROUPS).astype("<u4")
+                bits = np.zeros(len(part) * SKETCH_BITS, bool)
+                bits[row * SKETCH_BITS + (shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64)] = True
                 columns = [
                     pa.array(ids.view(np.int64)),
                     pa.array(np.diff(bounds)),
                     pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(shingles.view(np.int64))),
                     binary_rows(counts, np.arange(len(part) + 1) * GROUPS),
+                    binary_rows(np.packbits(bits), np.arange(len(part) + 1) * (SKETCH_BITS // 8)),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["set_id", "n", "shingles", "counts"])
+                yield pa.RecordBatch.from_arrays(columns, ["set_id", "n", "shingles", "counts", "sketch"])
 
-    return texts.select("text").mapInArrow(describe, "set_id long, n long, shingles array<long>, counts binary")
+    return texts.select("text").mapInArrow(describe, "set_id long, n long, shingles array<long>, counts binary, sketch binary")
 
 
 def _prefixes(points: DataFrame) -> DataFrame:
@@ -241,6 +271,12 @@ def _bound(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np
     return (100 + PERCENT) * np.minimum(a, b).sum(axis=-1, dtype=np.int64) >= PERCENT * (n_a + n_b)
 
 
+def _alike(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    """Whether the sketches differ in few enough bits for sets of these sizes to link."""
+    differing = np.bitwise_count(a ^ b).sum(axis=-1, dtype=np.int64)
+    return (100 + PERCENT) * differing <= (100 - PERCENT) * (n_a + n_b)
+
+
 def _linked(pairs: DataFrame, points: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets that link."""
 
@@ -261,10 +297,12 @@ def _linked(pairs: DataFrame, points: DataFrame) -> DataFrame:
     return both.where(link("shingles_a", "shingles_b", "counts_a", "counts_b")).select("a", "b")
 
 
-def _tree_pairs(ids: np.ndarray, label: np.ndarray, block: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of points in different components, and blocks if there are two, whose bound suffices."""
+def _tree_pairs(
+    ids: np.ndarray, label: np.ndarray, block: np.ndarray, counts: np.ndarray, sketch: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of points in different components, and blocks if there are two, whose bounds suffice."""
     order = np.lexsort((counts.sum(axis=1), label, block))
-    ids, label, block, counts = ids[order], label[order], block[order], counts[order]
+    ids, label, block, counts, sketch = ids[order], label[order], block[order], counts[order], sketch[order]
     n, heads = counts.sum(axis=1, dtype=np.int64), np.arange(0, len(ids), LEAF)
     box, least = np.maximum.reduceat(counts, heads), np.minimum.reduceat(n, heads)
     lowest, highest = np.minimum.reduceat(label, heads), np.maximum.reduceat(label, heads)
@@ -282,7 +320,9 @@ def _tree_pairs(ids: np.ndarray, label: np.ndarray, block: np.ndarray, counts: n
             if two_blocks:
                 fits &= block[own][:, None] != block[other][None]
             i, j = np.nonzero(fits)
-            found.append((ids[own[i]], ids[other[j]]))
+            i, j = own[i], other[j]
+            alike = _alike(sketch[i], sketch[j], n[i], n[j])
+            found.append((ids[i[alike]], ids[j[alike]]))
     a, b = (np.concatenate([x[k] for x in found]) if found else np.zeros(0, np.int64) for k in (0, 1))
     return np.minimum(a, b), np.maximum(a, b)
 
@@ -317,7 +357,7 @@ def _unconnected_pairs(families: DataFrame, points: DataFrame, connected_sets: D
         F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"), F.min("label").alias("low"), F.max("label").alias("high")
     )
     unfinished = unfinished.where("low <> high").select("family", "blocks")
-    dealt = rows.select("set_id", "family", "label").join(unfinished, "family").join(points.select("set_id", "counts"), "set_id")
+    dealt = rows.select("set_id", "family", "label").join(unfinished, "family").join(points.select("set_id", "counts", "sketch"), "set_id")
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     group = F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other"))
@@ -338,11 +378,12 @@ def _unconnected_pairs(families: DataFrame, points: DataFrame, connected_sets: D
     def pairs_of(rows: pa.Table, edges: np.ndarray) -> pa.RecordBatch:
         ids, label, block = (rows[x].to_numpy() for x in ("set_id", "label", "block"))
         counts = words.text_bytes(rows["counts"].combine_chunks())[0].view("<u4").reshape(-1, GROUPS)
-        found = [_tree_pairs(ids[x:y], label[x:y], block[x:y], counts[x:y]) for x, y in zip(edges[:-1], edges[1:], strict=True)]
+        sketch = words.text_bytes(rows["sketch"].combine_chunks())[0].view("<u8").reshape(-1, SKETCH_BITS // 64)
+        found = [_tree_pairs(*(c[x:y] for c in (ids, label, block, counts, sketch))) for x, y in zip(edges[:-1], edges[1:], strict=True)]
         both = np.unique(np.stack([np.concatenate([x[k] for x in found]) for k in (0, 1)], axis=1), axis=0)
         return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
 
-    grouped = dealt.select(group.alias("group"), "set_id", "label", "block", "counts")
+    grouped = dealt.select(group.alias("group"), "set_id", "label", "block", "counts", "sketch")
     return grouped.repartition("group").sortWithinPartitions("group").mapInArrow(search, "a long, b long").distinct()
 
 
@@ -371,13 +412,14 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     shared = _shared_counts(documents, tasks, common).groupBy("set_id").agg(F.sum("shared").alias("shared"))
     able = classes.join(shared, "set_id").where(F.col("shared") >= _shown_in_common("n"))
     able = tables.saved(able.select(F.col("first.row_key").alias("row_key")), scratch_path(spark, "able-sets"))
-    points = _points(documents.join(able, "row_key").select("text")).dropDuplicates(["set_id"])
-    points = tables.saved(points, scratch_path(spark, "set-points"))
+    points = tables.saved(_points(_texts_of(documents, able)), scratch_path(spark, "set-points"))
 
     prefixes = tables.saved(_prefixes(points), scratch_path(spark, "prefixes"))
     links = tables.saved(_linked(_stars(prefixes), points), scratch_path(spark, "links"))
     near = tables.saved(connected(links), scratch_path(spark, "components"))
-    rest = tables.saved(_linked(_unconnected_pairs(_families(prefixes), points, near), points), scratch_path(spark, "links"))
+    # Saved first, as few pairs can then be sent to the points instead of shuffling those.
+    possible = tables.saved(_unconnected_pairs(_families(prefixes), points, near), scratch_path(spark, "possible-links"))
+    rest = tables.saved(_linked(possible, points), scratch_path(spark, "links"))
 
     # The remaining links join whole components of the first ones.
     for end in ("a", "b"):

@@ -66,3 +66,15 @@ def test_common_shingles_are_counted_in_all_documents(spark):
     shingles = near_duplicates._sets(pa.array([f"one two three four g{k}" for k in range(3334)]))[0]
     want = np.unique(shingles >> np.uint64(64 - near_duplicates._CELL_BITS))
     assert np.flatnonzero(near_duplicates._common_cells(texts, 30_006)).tolist() == want.tolist()
+
+
+def test_texts_that_merely_share_a_long_passage_are_not_compared(spark):
+    passage = " ".join(f"shared{k}" for k in range(312))
+    texts = [f"{passage} " + " ".join(f"own{k}x{i}" for i in range(88)) for k in range(20)]
+    copy = texts[0].replace("own0x50", "other")
+    points = near_duplicates._points(spark.createDataFrame([(x,) for x in [*texts, copy]], "text string")).localCheckpoint()
+    family = points.select(F.lit(1).alias("family"), "set_id")
+    unconnected = spark.createDataFrame([], "node long, component long")
+    pairs = near_duplicates._unconnected_pairs(family, points, unconnected).collect()
+    want = near_duplicates._sets(pa.array([texts[0], copy]))[2].view(np.int64).tolist()
+    assert [sorted(row) for row in pairs] == [sorted(want)]
